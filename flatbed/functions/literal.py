@@ -99,8 +99,12 @@ def rename_record_keys(record: Column, mapping: dict[str, str]) -> Column:
     """
     out = record
     for old, new in mapping.items():
-        has_new = F.map_contains_key(out, new)
-        dropped = F.map_filter(out, lambda k, v, _o=old: k != F.lit(_o))
-        kept = F.when(has_new, dropped).otherwise(out)
-        out = F.transform_keys(kept, lambda k, v, _o=old, _n=new: F.when(k == F.lit(_o), F.lit(_n)).otherwise(k))
+        out = _rename_one_key(out, old, new)
     return out
+
+
+def _rename_one_key(record: Column, old: str, new: str) -> Column:
+    src, dst = F.lit(old), F.lit(new)
+    without_src = F.map_filter(record, lambda k, v: k != src)
+    kept = F.when(F.map_contains_key(record, new), without_src).otherwise(record)
+    return F.transform_keys(kept, lambda k, v: F.when(k == src, dst).otherwise(k))
