@@ -68,13 +68,11 @@ def loadable_lines(lines: DataFrame, width: int = len(EXPORT_HEADER)) -> DataFra
     return data_lines(lines).where(ok)
 
 
-def raw_header(lines: DataFrame) -> list[str]:
-    """Header cells of the file with the smallest id: a single row read on the driver."""
+def raw_header(lines: DataFrame, default: Sequence[str] = EXPORT_HEADER) -> list[str]:
+    """Header cells of the file with the smallest id (one row read on the driver), else ``default``."""
     row = (lines.where(F.col("line_no") == 0).orderBy("file_id")
                 .select(split_cells(F.col("line")).alias("cells")).first())
-    if row is None:
-        raise ValueError("no export file has a header line")
-    return list(row["cells"])
+    return list(row["cells"]) if row is not None else list(default)
 
 
 def csv_scan_lines(lines: DataFrame, header: Sequence[str], keep: Sequence[str] = ("file_id", "line_no")) -> DataFrame:
