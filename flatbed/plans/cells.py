@@ -155,3 +155,16 @@ def run_with_serial_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows numbered 1..N by updated_at, then runtime_id."""
     df = read_table(spark, tables_dir, "client_bronze", ["runtime_id", "client_key", "updated_at"])
     return with_serial_id(df, ["updated_at", "runtime_id"], partitions=2 * default_cores(spark))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+SELECT_FIELDS_SQL = "SELECT runtime_id, names, mail, account_created_at FROM client_bronze"
+PARQUET_SCAN_SQL = "SELECT runtime_id, transactions FROM client_bronze"
+BRONZE_COPY_SQL = """SELECT client_key, names, mail, address, account_created_at, transactions, updated_at, runtime_id
+FROM client_bronze"""
+STRIP_SPACES_SQL = "SELECT runtime_id, replace(names, ' ', '') AS names, replace(mail, ' ', '') AS mail FROM client_bronze"
+EMPTY_TO_NULL_SQL = """SELECT runtime_id, nullif(address, '') AS address, nullif(transactions, '') AS transactions
+FROM client_bronze"""
+WITH_SERIAL_ID_SQL = """SELECT row_number() OVER (ORDER BY updated_at, runtime_id) AS id, runtime_id, client_key, updated_at
+FROM client_bronze"""

@@ -144,3 +144,24 @@ def run_merge_client_versions(spark: SparkSession, tables_dir: str, state_path:
                                    read_table(spark, tables_dir, "export_files"))
     path = state_path or scratch_path(spark, "bronze_state")
     return replace_atomically(spark, merged, path).select(*MERGED_COLUMNS, "source")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+MANIFEST_RECONCILIATION_SQL = """
+WITH d AS (SELECT file_id, sum(CASE WHEN line_no >= 1 THEN 1 ELSE 0 END) AS delivered_rows,
+                  bool_or(line_no = 0) AS has_header
+           FROM export_lines GROUP BY file_id)
+SELECT coalesce(f.file_id, d.file_id) AS file_id, f.declared_rows,
+       CAST(coalesce(d.delivered_rows, 0) AS BIGINT) AS delivered_rows,
+       coalesce(d.has_header, false) AS has_header,
+       coalesce(f.declared_rows = d.delivered_rows, false) AS matches
+FROM export_files f FULL OUTER JOIN d ON f.file_id = d.file_id
+"""
+
+DEDUPE_EXPORT_LINES_SQL = """
+SELECT file_id, line_no, line
+FROM (SELECT *, row_number() OVER (PARTITION BY line ORDER BY file_id, line_no) AS rn
+      FROM export_lines WHERE line_no >= 1)
+WHERE rn = 1
+"""

@@ -241,3 +241,30 @@ def run_mail_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_parse_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL, empty, bad and good nested cells per column."""
     return parse_failure_report(bronze(spark, tables_dir, ["address", "transactions"]))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+LATEST_CLIENT_SNAPSHOT_SQL = """
+SELECT client_key, names, mail, address, account_created_at, transactions, updated_at, runtime_id, version_count
+FROM (SELECT *,
+             row_number() OVER (PARTITION BY client_key ORDER BY updated_at DESC, runtime_id DESC) AS rn,
+             count(*) OVER (PARTITION BY client_key) AS version_count
+      FROM client_bronze)
+WHERE rn = 1
+"""
+
+MONTHLY_CLIENT_CHANGES_SQL = """
+SELECT CAST(date_trunc('month', CAST(updated_at AT TIME ZONE 'UTC' AS TIMESTAMP)) AS DATE) AS month,
+       count(*) AS versions, count(DISTINCT client_key) AS changed_clients
+FROM client_bronze
+GROUP BY 1
+"""
+
+MAIL_CONFLICTS_SQL = """
+SELECT mail_norm, count(*) AS client_count, min(client_key) AS min_client_key
+FROM (SELECT DISTINCT lower(regexp_replace(mail, '^\\s+|\\s+$', '', 'g')) AS mail_norm, client_key
+      FROM client_bronze WHERE mail IS NOT NULL)
+GROUP BY mail_norm
+HAVING count(*) >= 2
+"""
