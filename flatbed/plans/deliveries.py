@@ -19,7 +19,7 @@ MERGED_COLUMNS = ["client_key", "names", "mail", "address", "account_created_at"
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "export_lines"), default_cores(spark))
+    return read_table(spark, tables_dir, "export_lines")
 
 
 def run_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def quarantine_split(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def run_quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write malformed lines (text and reason) to a quarantine table and ingest only the rest."""
     lines = _lines(spark, tables_dir)
-    loadable, malformed = quarantine_split(lines)
+    loadable, malformed = quarantine_split(spread(lines, default_cores(spark)))
     quarantine_path = scratch_path(spark, "quarantine")
     parquet_overwrite(malformed, quarantine_path)
     headers = lines.where(F.col("line_no") == 0)
@@ -73,14 +73,12 @@ def run_dedupe_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_lines(_lines(spark, tables_dir))
 
 
-def export_file_stats(lines: DataFrame) -> DataFrame:
+def export_file_stats(lines: DataFrame, cores: int | None = None) -> DataFrame:
     """Per file: data lines, distinct clients, lines repeating an earlier line, list elements."""
-    records = export_records(lines, check_headers=False)
+    records = export_records(lines, check_headers=False, cores=cores, keep=("file_id", "line_no", "line"))
     elements = list_count(L.parse_literal_list(F.nullif(F.col("transactions"), F.lit(""))))
-    per_line = records.select("file_id", "line_no", "client_key", elements.alias("elements"))
-    texts = X.data_lines(lines).select("file_id", "line_no", "line")
-    joined = per_line.join(texts, ["file_id", "line_no"])
-    return joined.groupBy("file_id").agg(
+    per_line = records.select("file_id", "line", "client_key", elements.alias("elements"))
+    return per_line.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("data_rows"),
         F.count_distinct("client_key").alias("distinct_clients"),
         (F.count(F.lit(1)) - F.count_distinct("line")).alias("repeated_lines"),
@@ -89,7 +87,7 @@ def export_file_stats(lines: DataFrame) -> DataFrame:
 
 def run_export_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile each delivered export file."""
-    return export_file_stats(_lines(spark, tables_dir))
+    return export_file_stats(_lines(spark, tables_dir), default_cores(spark))
 
 
 def late_export_records(records: DataFrame, bronze_df: DataFrame) -> DataFrame:
@@ -107,7 +105,8 @@ def late_export_records(records: DataFrame, bronze_df: DataFrame) -> DataFrame:
 
 def run_late_export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export records that arrived after a newer version of the client was stored."""
-    records = export_records(_lines(spark, tables_dir)).select("file_id", "line_no", "client_key", "updated_at")
+    records = export_records(_lines(spark, tables_dir), cores=default_cores(spark)).select(
+        "file_id", "line_no", "client_key", "updated_at")
     return late_export_records(records, read_table(spark, tables_dir, "client_bronze", ["client_key", "updated_at"]))
 
 
@@ -138,8 +137,7 @@ def merge_client_versions(bronze_df: DataFrame, records: DataFrame, files: DataF
 
 def run_merge_client_versions(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
     """Upsert exported client versions into the bronze state and replace it atomically."""
-    lines = _lines(spark, tables_dir)
-    records = export_records(lines)
+    records = export_records(_lines(spark, tables_dir), cores=default_cores(spark))
     merged = merge_client_versions(read_table(spark, tables_dir, "client_bronze", BRONZE_COLUMNS), records,
                                    read_table(spark, tables_dir, "export_files"))
     path = state_path or scratch_path(spark, "bronze_state")

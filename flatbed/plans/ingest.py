@@ -18,25 +18,30 @@ BRONZE_EXPORT_COLUMNS = ["client_key", "names", "mail", "address", "account_crea
 
 
 def export_records(lines: DataFrame, header: Sequence[str] | None = None,
-                   expected: Sequence[str] = X.EXPORT_HEADER, check_headers: bool = True) -> DataFrame:
+                   expected: Sequence[str] = X.EXPORT_HEADER, check_headers: bool = True,
+                   cores: int | None = None, keep: Sequence[str] = ("file_id", "line_no")) -> DataFrame:
     """Typed records of every data line, with ``file_id`` and ``line_no``; repeated lines stay.
 
     Files whose header is not the expected one are left out: a wrong header means the cells
-    would land in the wrong columns.
+    would land in the wrong columns. The header check reads only line 0 of each file and the
+    file ids; with ``cores``, a small set of data lines is spread over the cores before parsing.
     """
+    header = list(header) if header is not None else X.raw_header(lines)
+    data = X.data_lines(lines)
     if check_headers:
         ok = X.header_check(lines, expected).where("header_ok").select("file_id")
-        lines = lines.join(ok, "file_id", "left_semi")
-    header = list(header) if header is not None else X.raw_header(lines)
-    raw = X.csv_scan_lines(lines, header)
+        data = data.join(ok, "file_id", "left_semi")
+    if cores:
+        data = spread(data, cores)
+    raw = X.csv_scan_lines(data, header, keep)
     named = rename_columns(normalize_headers(raw), X.EXPORT_RENAMES)
     return X.apply_types(named, X.EXPORT_TYPES | {"account_created_at": "timestamp"})
 
 
 def ingest_raw_export(lines: DataFrame, keep_source: bool = False, run_id: str | None = None,
-                      key: str | None = None) -> DataFrame:
+                      key: str | None = None, cores: int | None = None) -> DataFrame:
     """Bronze rows of every data line: normalised names, typed cells and ``runtime_id``."""
-    records = export_records(lines)
+    records = export_records(lines, cores=cores)
     source = ["file_id", "line_no"] if keep_source else []
     return with_row_id(records.select(*source, *BRONZE_EXPORT_COLUMNS), "runtime_id", run_id, key)
 
@@ -46,9 +51,9 @@ def run_ingest_raw_export(spark: SparkSession, tables_dir: str, bronze_path: str
 
     Reading back freezes ``runtime_id``, so every table derived later agrees on it.
     """
-    lines = spread(read_table(spark, tables_dir, "export_lines"), default_cores(spark))
+    lines = read_table(spark, tables_dir, "export_lines")
     path = bronze_path or scratch_path(spark, "bronze")
-    parquet_overwrite(ingest_raw_export(lines), path)
+    parquet_overwrite(ingest_raw_export(lines, cores=default_cores(spark)), path)
     return spark.read.parquet(path)
 
 
