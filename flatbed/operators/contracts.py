@@ -86,13 +86,14 @@ def length_violations(df: DataFrame, limits: Mapping[str, int], key: str = "runt
 def orphan_rows(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str | None = None) -> DataFrame:
     """Child rows whose non-NULL link value has no parent row, repeats kept.
 
-    The parent side is reduced to its distinct keys before the anti join; a hot child key is
-    split by adaptive execution's skew handling rather than landing on one task.
+    The parent side is reduced to its distinct keys before the anti join; child keys holding
+    a large share of the rows are split off and joined by broadcast against their few keys.
     """
+    from flatbed.operators.skew import skew_join
     parent_col = parent_col or child_col
     keys = parent.select(F.col(parent_col).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
     linked = child.where(F.col(child_col).isNotNull())
-    return linked.join(keys, linked[child_col] == keys["_parent_key"], "left_anti")
+    return skew_join(linked, keys, child_col, "left_anti", right_on="_parent_key")
 
 
 def cascade_delete(parent: DataFrame, children: Mapping[str, DataFrame], on: str,
@@ -123,6 +124,7 @@ def rule_flags(df: DataFrame, rules: TableRules, parent_keys: DataFrame | None =
     Uniqueness and links need a shuffle each (a count per value, an outer join with the
     distinct parent keys); the other rules are row-local.
     """
+    from flatbed.operators.skew import skew_join
     out = df
     flags: list[Column] = []
     for c in rules.not_null:
@@ -133,7 +135,7 @@ def rule_flags(df: DataFrame, rules: TableRules, parent_keys: DataFrame | None =
         cnt = f"_dup_{c}"
         counts = (df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias(cnt))
                     .where(F.col(cnt) > 1))
-        out = out.join(counts, c, "left")
+        out = skew_join(out, counts, c, "left")
         flags.append(F.when(F.col(cnt).isNotNull(), _flag("unique", c)))
     if rules.link is not None and parent_keys is not None:
         keys = parent_keys.select(F.col(key).alias("_linked")).distinct()

@@ -93,12 +93,12 @@ def run_export_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_export_records(records: DataFrame, bronze_df: DataFrame) -> DataFrame:
     """Export records older than the newest stored version of the same client.
 
-    The stored side is first reduced to one row per client; a client holding a large share of
-    the export records is then split across tasks by adaptive execution's skew-join handling.
+    The stored side is first reduced to one row per client; clients holding a large share of
+    the export records are split off and joined by broadcast against their few stored rows.
     """
+    from flatbed.operators.skew import skew_join
     stored = bronze_df.groupBy("client_key").agg(F.max("updated_at").alias("stored_updated_at"))
-    return (records.where(F.col("updated_at").isNotNull())
-                   .join(stored, "client_key")
+    return (skew_join(records.where(F.col("updated_at").isNotNull()), stored, "client_key")
                    .where(F.col("updated_at") < F.col("stored_updated_at"))
                    .select("file_id", "line_no", "client_key", "updated_at", "stored_updated_at"))
 
