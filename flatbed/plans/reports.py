@@ -184,12 +184,13 @@ def parse_failure_report(bronze_df: DataFrame) -> DataFrame:
 
 def run_latest_client_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest version of each client in the bronze history."""
-    return latest_client_snapshot(bronze(spark, tables_dir, BRONZE_COLUMNS))
+    return latest_client_snapshot(read_table(spark, tables_dir, "client_bronze", BRONZE_COLUMNS))
 
 
 def run_client_transaction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction count, total and date range of each client's newest version."""
-    return client_transaction_summary(bronze(spark, tables_dir, ["client_key", "updated_at", "runtime_id", "transactions"]))
+    return client_transaction_summary(read_table(spark, tables_dir, "client_bronze",
+                                                 ["client_key", "updated_at", "runtime_id", "transactions"]))
 
 
 def run_top_active_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,13 +200,15 @@ def run_top_active_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_clients_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clients per address country of their newest version."""
-    return clients_by_country(bronze(spark, tables_dir, ["client_key", "updated_at", "runtime_id", "address"]))
+    return clients_by_country(read_table(spark, tables_dir, "client_bronze",
+                                         ["client_key", "updated_at", "runtime_id", "address"]))
 
 
 def run_client_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest client version joined with its address fields."""
-    return client_profile(bronze(spark, tables_dir, ["client_key", "names", "mail", "account_created_at", "address",
-                                                     "updated_at", "runtime_id"]))
+    return client_profile(read_table(spark, tables_dir, "client_bronze",
+                                     ["client_key", "names", "mail", "account_created_at", "address",
+                                      "updated_at", "runtime_id"]))
 
 
 def run_parse_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ def replace_atomically(spark: SparkSession, df: DataFrame, path: str) -> DataFra
     """Write ``df`` to a staging folder beside ``path``, then swap it in by renames.
 
     Readers of ``path`` see the old table or the new one, never a half-written folder. The
-    result is read back from ``path``, so later steps see frozen values.
+    old table is kept beside it as ``<path>._retired-<id>`` (for rollback; its owner removes
+    it), and the result is read back from ``path``, so later steps see frozen values.
     """
     staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex}"
     df.write.parquet(staging)
@@ -59,7 +60,6 @@ def replace_atomically(spark: SparkSession, df: DataFrame, path: str) -> DataFra
         if not fs.rename(staged, target):
             fs.rename(retired, target)
             raise OSError(f"could not commit {path}")
-        fs.delete(retired, True)
     elif not fs.rename(staged, target):
         raise OSError(f"could not commit {path}")
     return spark.read.parquet(path)
