@@ -157,7 +157,7 @@ def run_with_serial_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_serial_id(df, ["updated_at", "runtime_id"], partitions=2 * default_cores(spark))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+# ---------------------------------------------------------------- expected-result SQL (DuckDB) for tests
 
 SELECT_FIELDS_SQL = "SELECT runtime_id, names, mail, account_created_at FROM client_bronze"
 PARQUET_SCAN_SQL = "SELECT runtime_id, transactions FROM client_bronze"

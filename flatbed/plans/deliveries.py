@@ -144,7 +144,7 @@ def run_merge_client_versions(spark: SparkSession, tables_dir: str, state_path:
     return replace_atomically(spark, merged, path).select(*MERGED_COLUMNS, "source")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+# ---------------------------------------------------------------- expected-result SQL (DuckDB) for tests
 
 MANIFEST_RECONCILIATION_SQL = """
 WITH d AS (SELECT file_id, sum(CASE WHEN line_no >= 1 THEN 1 ELSE 0 END) AS delivered_rows,

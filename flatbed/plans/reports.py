@@ -246,7 +246,7 @@ def run_parse_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_failure_report(bronze(spark, tables_dir, ["address", "transactions"]))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+# ---------------------------------------------------------------- expected-result SQL (DuckDB) for tests
 
 LATEST_CLIENT_SNAPSHOT_SQL = """
 SELECT client_key, names, mail, address, account_created_at, transactions, updated_at, runtime_id, version_count
