@@ -41,20 +41,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _sibling(path: str, tag: str) -> str:
+    """A hidden sibling of ``path`` (leading '.'), which Spark's file listing skips."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/.{tag}-{uuid.uuid4().hex}-{name}"
+
+
 def replace_atomically(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to a staging folder beside ``path``, then swap it in by renames.
+    """Write ``df`` to a hidden staging folder beside ``path``, then swap it in by renames.
 
-    Readers of ``path`` see the old table or the new one, never a half-written folder. The
-    old table is kept beside it as ``<path>._retired-<id>`` (for rollback; its owner removes
-    it), and the result is read back from ``path``, so later steps see frozen values.
+    Readers of ``path`` (or of a parent folder holding it as a partition) see the old table or
+    the new one, never a half-written folder. The old table is kept beside it as a hidden
+    ``.retired-<id>-<name>`` folder (for rollback; its owner removes it), and the result is
+    read back from ``path``, so later steps see frozen values.
     """
-    staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex}"
+    staging = _sibling(path, "staging")
     df.write.parquet(staging)
+    jvm = spark.sparkContext._jvm
     fs, target = _fs(spark, path)
-    _, staged = _fs(spark, staging)
+    staged = jvm.org.apache.hadoop.fs.Path(staging)
     if fs.exists(target):
-        retired = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-            f"{path.rstrip('/')}._retired-{uuid.uuid4().hex}")
+        retired = jvm.org.apache.hadoop.fs.Path(_sibling(path, "retired"))
         if not fs.rename(target, retired):
             raise OSError(f"could not retire {path}")
         if not fs.rename(staged, target):
