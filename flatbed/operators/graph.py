@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatbed.operators.skew import hot_keys
 from flatbed.session import checkpoint_root
 
 
@@ -58,7 +59,9 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
     Alternating large-star and small-star rounds (Kiveris et al., "Connected Components in
     MapReduce and Beyond", 2014) shrink every component to a star around its minimum in a
     logarithmic number of rounds. Direction, repeats and self-edges are ignored; a node seen
-    only on self-edges is its own component.
+    only on self-edges is its own component. A hub node's many edges meet its single
+    neighbourhood-minimum row in each round's join; adaptive execution splits that skewed
+    partition at run time, which costs no extra job per round.
     """
     nodes = (edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node")))
                   .where(F.col("node").isNotNull()).distinct())
@@ -74,21 +77,29 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
 
 
 def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float = 0.85,
-             tol: float = 1e-10, max_iter: int = 300, partitions: int | None = None) -> DataFrame:
+             tol: float = 1e-10, max_iter: int = 300, partitions: int | None = None,
+             hot_share: float = 0.01) -> DataFrame:
     """Weighted PageRank ``(node, rank)``; ranks sum to 1.
 
     Each node passes ``damping`` of its rank to its targets in proportion to edge weight;
     nodes without out-edges spread theirs evenly; every node also gets ``(1 - damping) / N``.
     Iterates until the L1 change is below ``tol``. Edges are hash-partitioned by source once and
-    checkpointed; ranks use the same partitioning, so each round shuffles only contributions.
+    checkpointed, except those of sources holding ``hot_share`` or more of the edges, which stay
+    spread and meet their ranks by broadcast; each round shuffles only contributions.
     """
     spark = edges.sparkSession
     n_parts = partitions or spark.sparkContext.defaultParallelism
     w = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()).groupBy(
         F.col(src).alias("s"), F.col(dst).alias("d")).agg(F.sum(weight).cast("double").alias("w"))
     out_w = w.groupBy("s").agg(F.sum("w").alias("out"))
-    links = _freeze(w.join(out_w, "s").select("s", "d", (F.col("w") / F.col("out")).alias("p"))
-                     .repartition(n_parts, "s"))
+    probs = w.join(out_w, "s").select("s", "d", (F.col("w") / F.col("out")).alias("p"))
+    # Sources holding a large share of the edges stay spread out and meet their ranks by
+    # broadcast (at most 1/share sources); the rest are hash-partitioned by source once, so
+    # each round joins them with the ranks without moving the edges again.
+    hot = hot_keys(probs, "s", hot_share)
+    is_hot = F.col("s").isin(hot) if hot else F.lit(False)
+    links = _freeze(probs.where(~is_hot).repartition(n_parts, "s"))
+    hot_links = _freeze(probs.where(is_hot)) if hot else None
     nodes = w.select(F.col("s").alias("node")).unionByName(w.select(F.col("d").alias("node"))).distinct()
     n = nodes.count()
     if n == 0:
@@ -99,8 +110,11 @@ def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float =
                          .repartition(n_parts, "node"))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iter):
-        contrib = (links.join(ranks.select(F.col("node").alias("s"), "rank"), "s")
-                        .groupBy(F.col("d").alias("node")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
+        source_ranks = ranks.select(F.col("node").alias("s"), "rank")
+        flows = links.join(source_ranks, "s")
+        if hot_links is not None:
+            flows = flows.unionByName(hot_links.join(F.broadcast(source_ranks.where(is_hot)), "s"))
+        contrib = flows.groupBy(F.col("d").alias("node")).agg(F.sum(F.col("p") * F.col("rank")).alias("c"))
         base = (1.0 - damping) / n + damping * dangling / n
         nxt = (ranks.join(contrib, "node", "left")
                     .select("node", "has_out", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
