@@ -83,7 +83,8 @@ def length_violations(df: DataFrame, limits: Mapping[str, int], key: str = "runt
               .select(key, "v.column_name", "v.length"))
 
 
-def orphan_rows(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str | None = None) -> DataFrame:
+def orphan_rows(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str | None = None,
+                hot: list | None = None) -> DataFrame:
     """Child rows whose non-NULL link value has no parent row, repeats kept.
 
     The parent side is reduced to its distinct keys before the anti join; child keys holding
@@ -93,7 +94,7 @@ def orphan_rows(child: DataFrame, parent: DataFrame, child_col: str, parent_col:
     parent_col = parent_col or child_col
     keys = parent.select(F.col(parent_col).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
     linked = child.where(F.col(child_col).isNotNull())
-    return skew_join(linked, keys, child_col, "left_anti", right_on="_parent_key")
+    return skew_join(linked, keys, child_col, "left_anti", right_on="_parent_key", hot=hot)
 
 
 def cascade_delete(parent: DataFrame, children: Mapping[str, DataFrame], on: str,

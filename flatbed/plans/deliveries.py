@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flatbed.functions import literal as L
 from flatbed.operators.columns import row_id
+from flatbed.operators.skew import hot_keys
 from flatbed.operators.versions import latest_versions
 from flatbed.plans.flatten import spread
 from flatbed.plans.ingest import export_records, ingest_raw_export
@@ -90,7 +91,7 @@ def run_export_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_file_stats(_lines(spark, tables_dir), default_cores(spark))
 
 
-def late_export_records(records: DataFrame, bronze_df: DataFrame) -> DataFrame:
+def late_export_records(records: DataFrame, bronze_df: DataFrame, hot: list | None = None) -> DataFrame:
     """Export records older than the newest stored version of the same client.
 
     The stored side is first reduced to one row per client; clients holding a large share of
@@ -98,7 +99,8 @@ def late_export_records(records: DataFrame, bronze_df: DataFrame) -> DataFrame:
     """
     from flatbed.operators.skew import skew_join
     stored = bronze_df.groupBy("client_key").agg(F.max("updated_at").alias("stored_updated_at"))
-    return (skew_join(records.where(F.col("updated_at").isNotNull()), stored, "client_key")
+    # A NULL updated_at never compares as earlier, so the join condition drops it.
+    return (skew_join(records, stored, "client_key", hot=hot)
                    .where(F.col("updated_at") < F.col("stored_updated_at"))
                    .select("file_id", "line_no", "client_key", "updated_at", "stored_updated_at"))
 
@@ -107,7 +109,9 @@ def run_late_export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export records that arrived after a newer version of the client was stored."""
     records = export_records(_lines(spark, tables_dir), cores=default_cores(spark)).select(
         "file_id", "line_no", "client_key", "updated_at")
-    return late_export_records(records, read_table(spark, tables_dir, "client_bronze", ["client_key", "updated_at"]))
+    stored = read_table(spark, tables_dir, "client_bronze", ["client_key", "updated_at"])
+    # Hot clients are found on the stored key column (one cheap pass), not on parsed exports.
+    return late_export_records(records, stored, hot=hot_keys(stored, "client_key", 0.01))
 
 
 def merge_candidates(bronze_df: DataFrame, records: DataFrame, files: DataFrame) -> DataFrame:
@@ -128,9 +132,10 @@ def merge_client_versions(bronze_df: DataFrame, records: DataFrame, files: DataF
     runtime_id)``, NULL lowest, picked by a partial aggregation. A late export older than the
     stored version never replaces it. Winning exports get a fresh ``runtime_id``.
     """
-    cands = merge_candidates(bronze_df, records.where(F.col("client_key").isNotNull()), files)
+    cands = merge_candidates(bronze_df, records, files)
     best = latest_versions(cands, "client_key",
-                           ["updated_at", "source_rank", "exported_at", "file_id", "line_no", "runtime_id"])
+                           ["updated_at", "source_rank", "exported_at", "file_id", "line_no", "runtime_id"],
+                           skip_null_key=True)
     return best.select(*MERGED_COLUMNS, "source",
                        F.coalesce(F.col("runtime_id"), row_id()).alias("runtime_id"))
 

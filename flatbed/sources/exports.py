@@ -80,11 +80,15 @@ def csv_scan_lines(lines: DataFrame, header: Sequence[str], keep: Sequence[str]
 
     Surrounding quotes are removed and doubled quotes undone; an empty cell is NULL; missing
     trailing cells are NULL and surplus cells are dropped.
+
+    The parsed record is the input of a one-row generator (``inline``): filters on the cells,
+    including the not-NULL filters Spark infers for join keys, then stop above the parse
+    instead of being pushed into the scan, where they would parse every line a second time.
     """
     names = safe_column_names(header)
     ddl = ", ".join("`" + n.replace("`", "``") + "` STRING" for n in names)
     rec = F.from_csv(F.col("line"), ddl, CSV_OPTIONS)
-    return data_lines(lines).select(*keep, rec.alias("_rec")).select(*keep, *[F.col("_rec")[n].alias(n) for n in names])
+    return data_lines(lines).select(*keep, F.inline(F.array(rec)))
 
 
 def apply_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
