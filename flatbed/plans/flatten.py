@@ -78,40 +78,22 @@ def transaction_columns(element: Column) -> dict[str, Column]:
     }
 
 
-TRANSACTION_FIELDS = ["client_from", "client_to", "amount", "transaction_date", "transaction_type"]
-
-
-def typed_transaction_list(transactions: Column, with_amount_value: bool = False) -> Column:
-    """The list cell as ``array<struct<client_from, client_to, amount, transaction_date, transaction_type>>``.
-
-    Each element's nested ``tt`` record is parsed once (a first pass keeps it as a map), then
-    the typed fields are picked. Built inside the array, so exploding it yields finished rows:
-    a later filter on any field reads a value instead of parsing again.
-    """
-    arr = L.parse_literal_list(F.nullif(transactions, F.lit("")))
-    staged = F.transform(arr, lambda e: F.struct(
-        e["amount"].alias("amount"), transaction_date_text(e).alias("date_text"),
-        L.parse_json_record(e["tt"]).alias("tt")))
-
-    def typed(x: Column) -> Column:
-        fields = [x["tt"]["from"].alias("client_from"), x["tt"]["to"].alias("client_to"), x["amount"].alias("amount"),
-                  parse_loose_timestamp(x["date_text"]).alias("transaction_date"),
-                  x["tt"]["t"].alias("transaction_type")]
-        if with_amount_value:
-            fields.append(amount_value(x["amount"]).alias("amount_value"))
-        return F.struct(*fields)
-    return F.transform(staged, typed)
-
-
 def flatten_transactions(bronze: DataFrame, keep: Sequence[str] = ("runtime_id",),
                          with_position: bool = False, with_amount_value: bool = False) -> DataFrame:
-    """One row per transaction list element of each bronze row, linked by ``keep``."""
-    typed = typed_transaction_list(F.col("transactions"), with_amount_value)
-    rows = bronze.select(*keep, F.posexplode(typed).alias("position", "t"))
+    """One row per transaction list element of each bronze row, linked by ``keep``.
+
+    The list is parsed once, as the generator's input; each element's fields are then read
+    in one generated projection. (Spark runs lambda functions such as ``transform`` without
+    code generation, so per-element parsing stays outside them.) A filter on these fields is
+    evaluated where it stands and again in the projection, so reports that drop rows with
+    missing fields do it after aggregating, on aggregate outputs, where possible.
+    """
+    elements = transaction_elements(bronze, keep)
+    cols = transaction_columns(F.col("element"))
     extra = [F.col("position")] if with_position else []
     if with_amount_value:
-        extra.append(F.col("t.amount_value").alias("amount_value"))
-    return rows.select(*keep, *extra, *[F.col(f"t.{c}").alias(c) for c in TRANSACTION_FIELDS])
+        extra.append(amount_value(F.col("element")["amount"]).alias("amount_value"))
+    return elements.select(*keep, *extra, *[c.alias(n) for n, c in cols.items()])
 
 
 def _bronze(spark: SparkSession, tables_dir: str, columns: Sequence[str]) -> DataFrame:

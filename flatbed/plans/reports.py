@@ -16,7 +16,7 @@ from flatbed.functions.amounts import AMOUNT_TYPE, amount_value, trim_space
 from flatbed.functions.temporal import parse_loose_timestamp
 from flatbed.operators.versions import latest_versions
 from flatbed.plans.flatten import (address_columns, address_record, flatten_transactions, spread,
-                                   transaction_date_text)
+                                   transaction_date_text, transaction_elements)
 from flatbed.session import default_cores
 from flatbed.sources.parquet import read_table
 
@@ -53,31 +53,21 @@ def list_count(arr: Column) -> Column:
     return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr)).cast("bigint")
 
 
-def list_total_amount(arr: Column) -> Column:
-    """Sum of the elements' amount values, NULLs ignored; NULL when there is none."""
-    values = F.filter(F.transform(arr, lambda e: amount_value(e["amount"])), lambda x: x.isNotNull())
-    zero = F.lit(0).cast(AMOUNT_TYPE)
-    return F.aggregate(values, F.lit(None).cast(AMOUNT_TYPE),
-                       lambda acc, x: (F.coalesce(acc, zero) + x).cast(AMOUNT_TYPE))
-
-
-def list_dates(arr: Column) -> Column:
-    """Parsed transaction dates of the elements."""
-    return F.transform(arr, lambda e: parse_loose_timestamp(transaction_date_text(e)))
-
-
 def client_transaction_summary(bronze_df: DataFrame) -> DataFrame:
-    """Per client, over the transaction list of its newest version: count, total, first and last date."""
+    """Per client, over the transaction list of its newest version: count, total, first and last date.
+
+    The newest-version aggregation leaves the rows hash-partitioned by client_key; the list is
+    exploded (keeping clients with no element) and summarised by client_key again, which
+    reuses that partitioning, so the second aggregation adds no shuffle.
+    """
     snap = latest_client_snapshot(bronze_df.select("client_key", "updated_at", "runtime_id", "transactions"))
-    parsed = snap.select("client_key", L.parse_literal_list(F.nullif("transactions", F.lit(""))).alias("arr"))
-    arr = F.col("arr")
-    return parsed.select(
-        "client_key",
-        list_count(arr).alias("transaction_count"),
-        list_total_amount(arr).alias("total_amount"),
-        F.array_min(list_dates(arr)).alias("first_date"),
-        F.array_max(list_dates(arr)).alias("last_date"),
-    )
+    el = transaction_elements(snap, ["client_key"], outer=True)
+    e = F.col("element")
+    return (el.groupBy("client_key")
+              .agg(F.count("position").alias("transaction_count"),
+                   F.sum(amount_value(e["amount"])).alias("total_amount"),
+                   F.min(parse_loose_timestamp(transaction_date_text(e))).alias("first_date"),
+                   F.max(parse_loose_timestamp(transaction_date_text(e))).alias("last_date")))
 
 
 def top_active_clients(summary: DataFrame, k: int = 100) -> DataFrame:
@@ -113,26 +103,32 @@ def client_profile(bronze_df: DataFrame) -> DataFrame:
 
 def parse_amounts(bronze_df: DataFrame) -> DataFrame:
     """Every transaction element with its amount text and exact decimal value."""
-    from flatbed.plans.flatten import transaction_elements
     el = transaction_elements(bronze_df, ["runtime_id"])
     amount = F.col("element")["amount"]
     return el.select("runtime_id", "position", amount.alias("amount"), amount_value(amount).alias("amount_value"))
 
 
 def daily_transaction_volume(bronze_df: DataFrame) -> DataFrame:
-    """Transactions and total amount per UTC calendar day and normalised type."""
+    """Transactions and total amount per UTC calendar day and normalised type.
+
+    Rows without a date fall into a NULL-day group, dropped after aggregating (a filter before
+    it would parse each date twice).
+    """
     tx = flatten_transactions(bronze_df.select("runtime_id", "transactions"), with_amount_value=True)
-    return (tx.where(F.col("transaction_date").isNotNull())
-              .groupBy(utc_date(F.col("transaction_date")).alias("day"), type_group(F.col("transaction_type")).alias("type"))
-              .agg(F.count(F.lit(1)).alias("transaction_count"), F.sum("amount_value").alias("total_amount")))
+    return (tx.groupBy(utc_date(F.col("transaction_date")).alias("day"), type_group(F.col("transaction_type")).alias("type"))
+              .agg(F.count(F.lit(1)).alias("transaction_count"), F.sum("amount_value").alias("total_amount"),
+                   F.count("transaction_date").alias("_dated"))
+              .where(F.col("_dated") > 0).drop("_dated"))
 
 
 def counterparty_flows(bronze_df: DataFrame) -> DataFrame:
     """Transactions and total amount per ordered (client_from, client_to) pair."""
     tx = flatten_transactions(bronze_df.select("runtime_id", "transactions"), with_amount_value=True)
-    return (tx.where(F.col("client_from").isNotNull() & F.col("client_to").isNotNull())
-              .groupBy("client_from", "client_to")
-              .agg(F.count(F.lit(1)).alias("transaction_count"), F.sum("amount_value").alias("total_amount")))
+    # Pairs with a missing party are dropped after aggregating, on aggregate outputs.
+    return (tx.groupBy("client_from", "client_to")
+              .agg(F.count(F.lit(1)).alias("transaction_count"), F.sum("amount_value").alias("total_amount"),
+                   F.count("client_from").alias("_f"), F.count("client_to").alias("_t"))
+              .where((F.col("_f") > 0) & (F.col("_t") > 0)).drop("_f", "_t"))
 
 
 def distinct_transactions(bronze_df: DataFrame) -> DataFrame:
