@@ -75,15 +75,22 @@ def run_dedupe_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_file_stats(lines: DataFrame, cores: int | None = None) -> DataFrame:
-    """Per file: data lines, distinct clients, lines repeating an earlier line, list elements."""
+    """Per file: data lines, distinct clients, lines repeating an earlier line, list elements.
+
+    Lines are first grouped by (file, text): equal texts parse equally, so each distinct line
+    is summarised once and its text leaves the plan there. The per-file totals then come from
+    those small rows, with no second pass over the text.
+    """
     records = export_records(lines, check_headers=False, cores=cores, keep=("file_id", "line_no", "line"))
     elements = list_count(L.parse_literal_list(F.nullif(F.col("transactions"), F.lit(""))))
-    per_line = records.select("file_id", "line", "client_key", elements.alias("elements"))
-    return per_line.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("data_rows"),
+    by_text = (records.groupBy("file_id", "line")
+                      .agg(F.count(F.lit(1)).alias("n"), F.max("client_key").alias("client_key"),
+                           F.max(elements).alias("elements")))
+    return by_text.groupBy("file_id").agg(
+        F.sum("n").cast("bigint").alias("data_rows"),
         F.count_distinct("client_key").alias("distinct_clients"),
-        (F.count(F.lit(1)) - F.count_distinct("line")).alias("repeated_lines"),
-        F.sum("elements").cast("bigint").alias("transaction_elements"))
+        (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("repeated_lines"),
+        F.sum(F.col("n") * F.col("elements")).cast("bigint").alias("transaction_elements"))
 
 
 def run_export_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
