@@ -119,3 +119,34 @@ def test_parse_failure_report_counts_every_row(spark, small_dir):
     want_bad = sum(1 for r in rows if r.transactions not in (None, "")
                    and not isinstance(oracle.parse_literal(r.transactions), list))
     assert got["transactions"].bad_cells == want_bad
+
+
+def test_load_violation_report_brute_force(spark, small_dir):
+    from flatbed.plans import integrity
+    from flatbed.plans.schemas import ADDRESS_RULES, CLIENT_RULES, TRANSACTION_RULES
+    rows = _bronze_rows(spark, small_dir)
+    clients = [(r.runtime_id, r.names, r.mail, r.account_created_at) for r in rows]
+    addresses = [(r.runtime_id, *oracle.address(r.address)) for r in rows]
+    txs = oracle.transactions([(r.runtime_id, r.transactions) for r in rows])
+    ids = {r.runtime_id for r in rows}
+    want = Counter()
+    for name, rules, table, cols in (
+            ("client", CLIENT_RULES, clients, ["runtime_id", "names", "mail", "account_created_at"]),
+            ("address", ADDRESS_RULES, addresses, ["runtime_id", "street", "city", "post_code", "country"]),
+            ("transaction", TRANSACTION_RULES, txs,
+             ["runtime_id", "client_from", "client_to", "amount", "transaction_date", "transaction_type"])):
+        for row in table:
+            rec = dict(zip(cols, row))
+            for c in rules.not_null:
+                want[(name, "not_null", c)] += rec[c] is None
+            for c, n in rules.max_length.items():
+                want[(name, "max_length", c)] += rec[c] is not None and len(rec[c]) > n
+            if rules.link:
+                want[(name, "client_link", rules.link)] += rec[rules.link] not in ids
+        for c in rules.unique:
+            counts = Counter(dict(zip(cols, row))[c] for row in table)
+            want[(name, "unique", c)] += sum(n for v, n in counts.items() if v is not None and n > 1)
+    want = {k: v for k, v in want.items() if v}
+    got = {(r.table_name, r.rule, r.column_name): r.violating_rows
+           for r in integrity.run_load_violation_report(spark, small_dir).collect()}
+    assert got == want
