@@ -116,6 +116,7 @@ class TableRules:
     unique: tuple[str, ...] = ()
     max_length: Mapping[str, int] = field(default_factory=dict)
     link: str | None = None  # column that must hold a parent key
+    hot_prone: tuple[str, ...] = ()  # unique columns where one value may hold many rows
 
 
 def rule_flags(df: DataFrame, rules: TableRules, parent_keys: DataFrame | None = None,
@@ -123,7 +124,8 @@ def rule_flags(df: DataFrame, rules: TableRules, parent_keys: DataFrame | None =
     """``df`` plus ``broken``: ``array<struct<rule, column_name>>`` of every rule each row breaks.
 
     Uniqueness and links need a shuffle each (a count per value, an outer join with the
-    distinct parent keys); the other rules are row-local.
+    distinct parent keys); the other rules are row-local. Unique columns listed as hot-prone
+    (a shared mail can sit on a large share of rows) have their hot values salted in the join.
     """
     from flatbed.operators.skew import skew_join
     out = df
@@ -136,7 +138,7 @@ def rule_flags(df: DataFrame, rules: TableRules, parent_keys: DataFrame | None =
         cnt = f"_dup_{c}"
         counts = (df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias(cnt))
                     .where(F.col(cnt) > 1))
-        out = skew_join(out, counts, c, "left")
+        out = skew_join(out, counts, c, "left") if c in rules.hot_prone else out.join(counts, c, "left")
         flags.append(F.when(F.col(cnt).isNotNull(), _flag("unique", c)))
     if rules.link is not None and parent_keys is not None:
         keys = parent_keys.select(F.col(key).alias("_linked")).distinct()
