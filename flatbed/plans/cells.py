@@ -11,7 +11,7 @@ from flatbed.operators import records as R
 from flatbed.operators.columns import (bound_partitions, empty_to_null, select_fields, strip_spaces,
                                        with_child_id, with_row_id)
 from flatbed.operators.serial import with_serial_id
-from flatbed.plans.flatten import ADDRESS_ENVELOPE, spread, transaction_date_text, transaction_elements
+from flatbed.plans.flatten import ADDRESS_ENVELOPE, transaction_date_text, transaction_elements
 from flatbed.plans.reports import BRONZE_COLUMNS, bronze
 from flatbed.plans.schemas import ADDRESS_FIELDS, CLIENT_FIELDS
 from flatbed.session import default_cores, scratch_path

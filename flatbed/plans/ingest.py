@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flatbed.operators.columns import normalize_headers, rename_columns, with_row_id
 from flatbed.plans.flatten import spread

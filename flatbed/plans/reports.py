@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatbed.functions import literal as L
-from flatbed.functions.amounts import AMOUNT_TYPE, amount_value, trim_space
+from flatbed.functions.amounts import amount_value, trim_space
 from flatbed.functions.temporal import parse_loose_timestamp
 from flatbed.operators.versions import latest_versions
 from flatbed.plans.flatten import (address_columns, address_record, flatten_transactions, spread,

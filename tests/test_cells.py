@@ -3,7 +3,7 @@
 import json
 import re
 
-from flatbed.plans import cells, reports
+from flatbed.plans import cells
 from tests import oracle
 
 BARE = re.compile(r"\d+(?:-\d+)?")
