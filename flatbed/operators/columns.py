@@ -70,7 +70,9 @@ def bound_partitions(df: DataFrame, cores: int, low: int = 2, high: int = 4) ->
     """Keep the partition count between ``low`` and ``high`` times ``cores``, bounds inclusive.
 
     Too few partitions are spread round-robin (a shuffle, so heavy parsing gets all cores);
-    too many are merged without a shuffle. In range, the input is returned as it is.
+    too many are merged without a shuffle. In range, the input is returned as it is. The upper
+    bound makes partitions as large as the input divided by ``high * cores``, so the flatten
+    jobs only ever apply the lower bound (see ``flatbed.plans.flatten.spread``).
     """
     n = df.rdd.getNumPartitions()
     if n < low * cores:

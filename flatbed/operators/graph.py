@@ -45,12 +45,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every edge joins a root to a leaf and every leaf has one root."""
-    stats = edges.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("b").alias("leaves")).first()
-    if stats["n"] != stats["leaves"]:
-        return False
-    roots_that_are_leaves = edges.select("a").distinct().join(edges.select(F.col("b").alias("a")), "a", "left_semi")
-    return roots_that_are_leaves.isEmpty()
+    """True when every edge joins a root to a leaf and every leaf has one root.
+
+    One job: each node's roles are counted (how often it is the smaller end, how often the
+    larger), and the forest is a set of stars when no node is a leaf twice or both a root and
+    a leaf.
+    """
+    roles = (edges.select(F.col("a").alias("node"), F.lit(1).alias("root"), F.lit(0).alias("leaf"))
+                  .unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("root"), F.lit(1).alias("leaf"))))
+    per_node = roles.groupBy("node").agg(F.sum("root").alias("r"), F.sum("leaf").alias("l"))
+    bad = per_node.agg(F.sum(F.when((F.col("l") > 1) | ((F.col("l") > 0) & (F.col("r") > 0)), 1)
+                             .otherwise(0)).alias("bad")).first()["bad"]
+    return not bad
 
 
 def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 100) -> DataFrame:
@@ -67,7 +73,7 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
                   .where(F.col("node").isNotNull()).distinct())
     current = _freeze(_canonical(edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()), src, dst))
     for _ in range(max_rounds):
-        current = _freeze(_small_star(_freeze(_large_star(current))))
+        current = _freeze(_small_star(_large_star(current)))
         if _is_star_forest(current):
             break
     else:

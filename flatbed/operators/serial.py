@@ -19,10 +19,12 @@ def with_serial_id(df: DataFrame, order_by: Sequence[Column | str], name: str =
     recomputation after a lost executor cannot re-sample different range bounds. One small
     aggregation then counts rows per partition; the prefix sums (one number per partition)
     become a literal array that offsets each row's position. ``order_by`` must be unique for a
-    repeatable numbering.
+    repeatable numbering. ``partitions`` defaults to the session's shuffle partition count
+    (sized for the cluster), so each sorted range stays a normal shuffle partition.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    spark = df.sparkSession
+    n = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranked = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
                 .withColumn("_mid", F.monotonically_increasing_id()))
     frozen = ranked.checkpoint(eager=True)

@@ -154,7 +154,7 @@ def run_bound_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_with_serial_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows numbered 1..N by updated_at, then runtime_id."""
     df = read_table(spark, tables_dir, "client_bronze", ["runtime_id", "client_key", "updated_at"])
-    return with_serial_id(df, ["updated_at", "runtime_id"], partitions=2 * default_cores(spark))
+    return with_serial_id(df, ["updated_at", "runtime_id"])
 
 
 # ---------------------------------------------------------------- expected-result SQL (DuckDB) for tests
