@@ -267,3 +267,39 @@ FROM (SELECT DISTINCT lower(regexp_replace(mail, '^\\s+|\\s+$', '', 'g')) AS mai
 GROUP BY mail_norm
 HAVING count(*) >= 2
 """
+
+
+def element_quality_report(bronze_df: DataFrame) -> DataFrame:
+    """Per field of the transaction elements: values missing, present but unreadable, and good.
+
+    amount: missing when the key is absent or None, bad when it is not an amount by the
+    amount rules. transaction_date: missing when no date key matches or its value is None,
+    bad when it is not a date-time by the date rules (a bare date counts as bad). parties: the
+    nested ``tt`` record missing or None, bad when a record lacks 'from' or 'to'. Counting is
+    one aggregation over the exploded elements, so every field is judged in one pass.
+    """
+    from flatbed.plans.flatten import transaction_elements
+    e = F.col("element")
+    amount = e["amount"]
+    date = transaction_date_text(e)
+    tt = L.parse_json_record(e["tt"])
+    checks = {
+        "amount": (amount.isNull(), amount_value(amount).isNull()),
+        "transaction_date": (date.isNull(), parse_loose_timestamp(date).isNull()),
+        "parties": (tt.isNull(), tt["from"].isNull() | tt["to"].isNull()),
+    }
+    el = transaction_elements(bronze_df, ["runtime_id"])
+    aggs = []
+    for name, (missing, bad) in checks.items():
+        aggs += [F.sum(F.when(missing, 1).otherwise(0)).cast("bigint").alias(f"{name}|missing"),
+                 F.sum(F.when(~missing & bad, 1).otherwise(0)).cast("bigint").alias(f"{name}|bad"),
+                 F.sum(F.when(~missing & ~bad, 1).otherwise(0)).cast("bigint").alias(f"{name}|good")]
+    rows = [F.struct(F.lit(n).alias("field"), *[F.coalesce(F.col(f"`{n}|{k}`"), F.lit(0)).alias(f"{k}_values")
+                                                for k in ("missing", "bad", "good")])
+            for n in checks]
+    return el.agg(*aggs).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def run_element_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, unreadable and good values of each transaction element field."""
+    return element_quality_report(bronze(spark, tables_dir, ["runtime_id", "transactions"]))

@@ -150,3 +150,21 @@ def test_load_violation_report_brute_force(spark, small_dir):
     got = {(r.table_name, r.rule, r.column_name): r.violating_rows
            for r in integrity.run_load_violation_report(spark, small_dir).collect()}
     assert got == want
+
+
+def test_element_quality_report(spark, small_dir):
+    rows = _bronze_rows(spark, small_dir)
+    want = {f: [0, 0, 0] for f in ("amount", "transaction_date", "parties")}
+    for r in rows:
+        v = oracle.parse_literal(r.transactions)
+        for e in (v if isinstance(v, list) else []):
+            a = e.get("amount")
+            want["amount"][0 if a is None else 1 if oracle.amount_value(a) is None else 2] += 1
+            d = oracle.date_text(e)
+            want["transaction_date"][0 if d is None else 1 if oracle.loose_timestamp(d) is None else 2] += 1
+            tt = e.get("tt")
+            tt = tt if isinstance(tt, dict) else None
+            want["parties"][0 if tt is None else 1 if tt.get("from") is None or tt.get("to") is None else 2] += 1
+    got = {r.field: [r.missing_values, r.bad_values, r.good_values]
+           for r in reports.run_element_quality_report(spark, small_dir).collect()}
+    assert got == want
