@@ -303,3 +303,23 @@ def element_quality_report(bronze_df: DataFrame) -> DataFrame:
 def run_element_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing, unreadable and good values of each transaction element field."""
     return element_quality_report(bronze(spark, tables_dir, ["runtime_id", "transactions"]))
+
+
+def client_version_history(bronze_df: DataFrame) -> DataFrame:
+    """Each client version with the interval it was current: from its updated_at to the next one's.
+
+    Versions of a client are ordered by (updated_at, runtime_id); ``valid_to`` is the next
+    version's updated_at, NULL for the newest, which is flagged ``is_current``.
+    """
+    from flatbed.operators.versions import with_successor
+    hist = with_successor(bronze_df.select("client_key", "runtime_id", "updated_at"), "client_key",
+                          ["updated_at", "runtime_id"], ["updated_at"])
+    return hist.select("client_key", "runtime_id", F.col("updated_at").alias("valid_from"),
+                       F.col("next_updated_at").alias("valid_to"),
+                       F.col("next_updated_at").isNull().alias("is_current"))
+
+
+def run_client_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity interval of every client version in the bronze history."""
+    return client_version_history(read_table(spark, tables_dir, "client_bronze",
+                                             ["client_key", "runtime_id", "updated_at"]))

@@ -168,3 +168,19 @@ def test_element_quality_report(spark, small_dir):
     got = {r.field: [r.missing_values, r.bad_values, r.good_values]
            for r in reports.run_element_quality_report(spark, small_dir).collect()}
     assert got == want
+
+
+def test_client_version_history(spark, small_dir):
+    rows = _bronze_rows(spark, small_dir)
+    by_client = defaultdict(list)
+    for r in rows:
+        by_client[r.client_key].append((r.updated_at, r.runtime_id))
+    want = {}
+    for k, versions in by_client.items():
+        versions.sort()
+        for i, (upd, rid) in enumerate(versions):
+            nxt = versions[i + 1][0] if i + 1 < len(versions) else None
+            want[rid] = (k, upd, nxt, nxt is None)
+    got = {r.runtime_id: (r.client_key, r.valid_from, r.valid_to, r.is_current)
+           for r in reports.run_client_version_history(spark, small_dir).collect()}
+    assert got == want
