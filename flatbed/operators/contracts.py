@@ -153,14 +153,6 @@ def _flag(rule: str, column: str) -> Column:
     return F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"))
 
 
-def violation_counts(flagged: DataFrame, table_name: str) -> DataFrame:
-    """Count rows per (rule, column) from :func:`rule_flags` output."""
-    return (flagged.select(F.explode("broken").alias("b"))
-                   .groupBy(F.lit(table_name).alias("table_name"), F.col("b.rule").alias("rule"),
-                            F.col("b.column_name").alias("column_name"))
-                   .agg(F.count(F.lit(1)).alias("violating_rows")))
-
-
 class RuleViolation(RuntimeError):
     """A load was refused; ``broken`` names each broken (rule, column)."""
 

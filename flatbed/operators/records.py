@@ -102,14 +102,6 @@ def explode_records(df: DataFrame, records: Column | str, keep: Sequence[str],
     return df.select(*keep, gen(_c(records)).alias(position, element))
 
 
-def element_fields(element: Column, date_pattern: str = DATE_KEY_PATTERN) -> dict[str, Column]:
-    """Text fields of one parsed transaction element."""
-    return {
-        "amount": element["amount"],
-        "transaction_date": L.first_value_by_key(element, date_pattern),
-    }
-
-
 def detach_nested(df: DataFrame, element: str, key: str = "tt") -> DataFrame:
     """Split a parsed record into ``fields`` (every key but ``key``) and ``tt`` (the nested record)."""
     e = F.col(element)
