@@ -5,8 +5,9 @@ null and, in dirty rows, bare codes such as ``00012`` or ``12345-678``. Spark's
 already accepts single quotes, so two quote-aware rewrites are enough before ``from_json``:
 
 * ``None`` outside quoted text becomes ``null``;
-* a bare digit run (optionally ``-`` and more digits) outside quoted text is quoted, so it is
-  read as its exact text (leading zeros kept) instead of failing as a JSON number.
+* a bare token outside quoted text (a code such as ``00012`` or ``12345-678``, a number, or
+  ``True``/``False``) is quoted, so it is read as its exact text (leading zeros kept) instead
+  of failing as a JSON number or name.
 
 Both rewrites anchor each match at the end of the previous one (``\\G``) and step over quoted
 strings with possessive quantifiers, so text inside quotes is never touched and long cells do
@@ -24,6 +25,11 @@ QUOTED = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
 _NONE_OUTSIDE_QUOTES = r"\G((?:" + QUOTED + r"""|(?!None\b)[^'"])*+)None\b"""
 _BARE_CODE_OUTSIDE_QUOTES = r"\G((?:" + QUOTED + r"""|[^'"\d])*+)(\d++(?:-\d++)?+)"""
 
+# Any bare token a literal may hold besides None: numbers and codes (00012, 12345-678, -5.25,
+# 1e3) and the booleans True and False. Parsing keeps each as its exact text.
+_BARE_TOKEN = r"-?\d[\d.eE+-]*+|True\b|False\b"
+_BARE_TOKEN_OUTSIDE_QUOTES = r"\G((?:" + QUOTED + r"|(?!" + _BARE_TOKEN + r""")[^'"])*+)(""" + _BARE_TOKEN + ")"
+
 RECORD_TYPE = "map<string,string>"
 RECORD_LIST_TYPE = "array<map<string,string>>"
 
@@ -42,9 +48,14 @@ def quote_bare_codes(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _BARE_CODE_OUTSIDE_QUOTES, "$1'$2'")
 
 
+def quote_bare_tokens(c: Column | str) -> Column:
+    """Quote every bare number, code or boolean outside quoted text, keeping its exact text."""
+    return F.regexp_replace(_col(c), _BARE_TOKEN_OUTSIDE_QUOTES, "$1'$2'")
+
+
 def prepare_literal(c: Column | str) -> Column:
-    """Literal text made readable by Spark's lenient JSON reader."""
-    return quote_bare_codes(none_to_null(c))
+    """Literal text made readable by Spark's lenient JSON reader: None as null, bare tokens quoted."""
+    return quote_bare_tokens(none_to_null(c))
 
 
 def literal_to_json(c: Column | str) -> Column:

@@ -38,7 +38,7 @@ class _Reader:
         if self.s.startswith("None", self.i):
             self.i += 4
             return None
-        m = re.compile(r"\d+(?:-\d+)?").match(self.s, self.i)
+        m = re.compile(r"-?\d[\d.eE+-]*|True\b|False\b").match(self.s, self.i)
         if m:
             self.i = m.end()
             return m.group(0)

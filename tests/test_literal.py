@@ -89,15 +89,22 @@ def test_amounts(spark):
 
 printable = st.characters(blacklist_categories=("Cs", "Cc", "Cn", "Co", "Zl", "Zp"))
 text_values = st.text(alphabet=printable, max_size=12).filter(str.isprintable)
+scalars = st.one_of(st.booleans(), st.integers(-10**9, 10**9),
+                    st.floats(allow_nan=False, allow_infinity=False, width=32))
 records = st.dictionaries(st.from_regex(r"[a-z][a-z _]{0,8}", fullmatch=True),
-                          st.one_of(st.none(), text_values), max_size=5)
+                          st.one_of(st.none(), text_values, scalars), max_size=5)
+
+
+def as_text(v):
+    """What a parsed field holds: strings as they are, other scalars as their literal text."""
+    return v if v is None or isinstance(v, str) else repr(v)
 
 
 @settings(max_examples=3, deadline=None)
 @given(st.lists(st.lists(records, max_size=4), min_size=30, max_size=30))
 def test_repr_round_trip(spark, cases):
-    """``repr`` of random printable records parses back to the same keys and values."""
+    """``repr`` of random records parses back to the same keys and values (scalars as their text)."""
     df = spark.createDataFrame([(i, repr(c)) for i, c in enumerate(cases)], "i int, t string")
     got = {r.i: r.p for r in df.select("i", L.parse_literal_list(F.col("t")).alias("p")).collect()}
     for i, recs in enumerate(cases):
-        assert [dict(p) for p in got[i]] == recs
+        assert [dict(p) for p in got[i]] == [{k: as_text(v) for k, v in r.items()} for r in recs]
