@@ -108,3 +108,25 @@ def test_repr_round_trip(spark, cases):
     got = {r.i: r.p for r in df.select("i", L.parse_literal_list(F.col("t")).alias("p")).collect()}
     for i, recs in enumerate(cases):
         assert [dict(p) for p in got[i]] == [{k: as_text(v) for k, v in r.items()} for r in recs]
+
+
+def test_transaction_edge_cases(spark):
+    from flatbed.plans.flatten import flatten_transactions
+    cells = {
+        "fee": "[{'amount': '$1', 'transaction_date': '2024-03-09 10:11:12', 'tt': {'t': 'transaction_fee', 'from': 'A', 'to': 'B'}}]",
+        "spaced_key": "[{'Transaction Date': '2024/03/09 10:11:12.5', 'amount': '$2', 'tt': {'t': 'pay', 'from': 'A', 'to': 'B'}}]",
+        "no_tt_first": "[{'amount': '$3', 'transactionDate': '2024_03-0910:11:12.123456'}, {'amount': '$4', 'tt': None}]",
+        "empty": "[]", "null": None, "cut": "[{'amount': '$5', 'tt': {'t'",
+        "date_only": "[{'amount': '$6', 'transaction_date': '2024-03-09', 'tt': {'t': 'x', 'from': 'A', 'to': 'B'}}]",
+    }
+    df = spark.createDataFrame(list(cells.items()), "runtime_id string, transactions string")
+    got = {}
+    for r in flatten_transactions(df).collect():
+        got.setdefault(r.runtime_id, []).append(
+            (r.amount, r.transaction_date and r.transaction_date.replace(tzinfo=None).isoformat(sep=" "),
+             r.transaction_type, r.client_from))
+    assert got["fee"] == [("$1", "2024-03-09 10:11:12", "transaction_fee", "A")]
+    assert got["spaced_key"] == [("$2", "2024-03-09 10:11:12.500000", "pay", "A")]
+    assert got["no_tt_first"] == [("$3", "2024-03-09 10:11:12.123456", None, None), ("$4", None, None, None)]
+    assert got["date_only"] == [("$6", None, "x", "A")]
+    assert not {"empty", "null", "cut"} & set(got)
