@@ -73,3 +73,30 @@ def test_merge_keeps_newest_per_client(spark, small_dir):
     for r in bronze:
         m = merged[r.client_key]
         assert m.updated_at is not None and m.updated_at >= r.updated_at
+
+
+def test_merge_picks_by_the_ranking(spark, small_dir):
+    files = {r.file_id: r.exported_at.replace(tzinfo=None)
+             for r in spark.read.parquet(f"{small_dir}/export_files.parquet").collect()}
+    cands = {}
+
+    def offer(key, rank, values):
+        if key not in cands or rank > cands[key][0]:
+            cands[key] = (rank, values)
+    low = dt.datetime.min
+    for r in spark.read.parquet(f"{small_dir}/client_bronze.parquet").collect():
+        upd = r.updated_at.replace(tzinfo=None)
+        offer(r.client_key, (upd, 0, low, -1, -1, r.runtime_id), ("bronze", upd, r.names))
+    for r in _lines(spark, small_dir):
+        if r.line_no < 1:
+            continue
+        cells = _cells(r.line)
+        if not cells or not cells[0].isdigit():
+            continue
+        upd = _ts(cells[7]) if len(cells) > 7 else None
+        names = cells[1] if len(cells) > 1 and cells[1] != "" else None
+        offer(int(cells[0]), (upd or low, 1, files.get(r.file_id, low), r.file_id, r.line_no, ""),
+              ("export", upd, names))
+    got = {r.client_key: (r.source, r.updated_at and r.updated_at.replace(tzinfo=None), r.names)
+           for r in deliveries.run_merge_client_versions(spark, small_dir).collect()}
+    assert got == {k: v for k, (_, v) in cands.items()}
