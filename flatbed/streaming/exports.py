@@ -18,17 +18,29 @@ def export_file_stream(spark: SparkSession, landing: str, manifest: DataFrame,
     """A stream of ``(file_id, line_no, line)`` from CSV files landing in ``landing``.
 
     Each file is read whole (one row per file, so a batch never holds half a file), split into
-    numbered lines, and given its id by joining the manifest on the file name.
+    numbered lines, and given its id by joining the manifest on the file name. A file missing
+    from the manifest keeps a NULL id, so the batch writers can stop instead of dropping it.
     """
     reader = spark.readStream.format("text").option("wholetext", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(landing).select(F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"),
                                         "value")
-    named = files.join(manifest.select("file_name", "file_id"), "file_name")
-    lines = named.select("file_id", F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n"))
+    named = files.join(manifest.select("file_name", "file_id"), "file_name", "left")
+    lines = named.select("file_name", "file_id", F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n"))
                          .alias("line_no", "line"))
-    return lines.select("file_id", F.col("line_no").cast("bigint").alias("line_no"), "line")
+    return lines.select("file_name", "file_id", F.col("line_no").cast("bigint").alias("line_no"), "line")
+
+
+def require_listed(batch: DataFrame) -> DataFrame:
+    """Stop the stream (before anything of the batch is written) if a file is not in the manifest.
+
+    The batch is not committed, so after the manifest is completed a restart takes it again.
+    """
+    unknown = [r.file_name for r in batch.where(F.col("file_id").isNull()).select("file_name").distinct().limit(20).collect()]
+    if unknown:
+        raise ValueError(f"export files missing from the manifest: {unknown}")
+    return batch.drop("file_name")
 
 
 def _batch_rows(lines: DataFrame, batch_id: int, stamp: str) -> DataFrame:
@@ -50,7 +62,9 @@ def start_export_ingest(spark: SparkSession, landing: str, manifest: DataFrame,
     stamp = str(int(time.time()))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _batch_rows(batch, batch_id, stamp).write.mode("overwrite").parquet(f"{bronze_path}/batch={batch_id}")
+        kept = batch.persist()  # read once for the manifest check and once for the write
+        _batch_rows(require_listed(kept), batch_id, stamp).write.mode("overwrite").parquet(f"{bronze_path}/batch={batch_id}")
+        kept.unpersist()
 
     w = export_file_stream(spark, landing, manifest).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
@@ -60,10 +74,11 @@ def start_quarantine_lines(spark: SparkSession, landing: str, manifest: DataFram
                            quarantine_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Split landing files into loadable lines and malformed lines (with their reason), by batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        X.malformed_lines(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-        X.loadable_lines(batch).write.mode("overwrite").parquet(f"{loaded_path}/batch={batch_id}")
-        batch.unpersist()
+        kept = batch.persist()
+        lines = require_listed(kept)
+        X.malformed_lines(lines).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        X.loadable_lines(lines).write.mode("overwrite").parquet(f"{loaded_path}/batch={batch_id}")
+        kept.unpersist()
 
     w = export_file_stream(spark, landing, manifest).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
