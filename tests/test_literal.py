@@ -34,6 +34,7 @@ def test_literal_to_json_is_strict_and_keeps_order(spark):
 
 
 def test_address_edge_cases(spark):
+    # Made-up address cells covering each kind of dirt.
     rows = [
         ("{'address': {'street': '1 Market St', 'city': 'New York', 'post code': 00001, 'country': 'US'}}",
          ("1 Market St", "New York", "00001", "US")),
@@ -112,6 +113,7 @@ def test_repr_round_trip(spark, cases):
 
 def test_transaction_edge_cases(spark):
     from flatbed.plans.flatten import flatten_transactions
+    # Made-up transaction cells covering each kind of dirt.
     cells = {
         "fee": "[{'amount': '$1', 'transaction_date': '2024-03-09 10:11:12', 'tt': {'t': 'transaction_fee', 'from': 'A', 'to': 'B'}}]",
         "spaced_key": "[{'Transaction Date': '2024/03/09 10:11:12.5', 'amount': '$2', 'tt': {'t': 'pay', 'from': 'A', 'to': 'B'}}]",
