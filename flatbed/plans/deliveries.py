@@ -175,3 +175,11 @@ FROM (SELECT *, row_number() OVER (PARTITION BY line ORDER BY file_id, line_no)
       FROM export_lines WHERE line_no >= 1)
 WHERE rn = 1
 """
+
+QUARANTINE_MALFORMED_LINES_SQL = """
+WITH d AS (SELECT file_id, line_no, regexp_replace(line, '"([^"]|"")*"', '', 'g') AS outside
+           FROM export_lines WHERE line_no >= 1)
+SELECT file_id, line_no, CASE WHEN outside LIKE '%"%' THEN 'open_quote' ELSE 'cell_count' END AS reason
+FROM d
+WHERE outside LIKE '%"%' OR length(outside) - length(replace(outside, ',', '')) + 1 <> 8
+"""

@@ -323,3 +323,11 @@ def run_client_version_history(spark: SparkSession, tables_dir: str) -> DataFram
     """Validity interval of every client version in the bronze history."""
     return client_version_history(read_table(spark, tables_dir, "client_bronze",
                                              ["client_key", "runtime_id", "updated_at"]))
+
+CLIENT_VERSION_HISTORY_SQL = """
+SELECT client_key, runtime_id, updated_at AS valid_from,
+       lead(updated_at) OVER w AS valid_to,
+       lead(updated_at) OVER w IS NULL AS is_current
+FROM client_bronze
+WINDOW w AS (PARTITION BY client_key ORDER BY updated_at, runtime_id)
+"""

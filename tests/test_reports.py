@@ -27,6 +27,8 @@ CASES = [
     (cells.run_strip_spaces, cells.STRIP_SPACES_SQL),
     (cells.run_empty_to_null, cells.EMPTY_TO_NULL_SQL),
     (cells.run_with_serial_id, cells.WITH_SERIAL_ID_SQL),
+    (deliveries.run_quarantine_malformed_lines, deliveries.QUARANTINE_MALFORMED_LINES_SQL),
+    (reports.run_client_version_history, reports.CLIENT_VERSION_HISTORY_SQL),
 ]
 
 
