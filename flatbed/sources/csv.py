@@ -13,9 +13,11 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
     """Read CSV files with a header row; quoted cells may hold commas and doubled quotes.
 
     Without ``schema`` the column types are inferred (one extra pass over the files); pass a
-    schema to skip it on large inputs. Repeated header names get their position appended,
+    schema, or ``inferSchema="false"`` to read text, to skip it on large inputs. Repeated header names get their position appended,
     as Spark's reader does. ``options`` override the defaults.
     """
-    reader = spark.read.options(**(DEFAULT_OPTIONS | options))
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    opts = {"inferSchema": "true"} | DEFAULT_OPTIONS | options
+    reader = spark.read.options(**opts)
+    if schema is not None:
+        reader = reader.schema(schema)
     return reader.csv(path)
