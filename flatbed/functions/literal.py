@@ -53,9 +53,22 @@ def quote_bare_tokens(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _BARE_TOKEN_OUTSIDE_QUOTES, "$1'$2'")
 
 
+# A \xNN escape whose backslash is not itself escaped (an even run of backslashes before it).
+_HEX_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})"
+
+
+def hex_escapes_to_json(c: Column | str) -> Column:
+    r"""Rewrite Python's ``\xNN`` escapes (written for unprintable characters) as JSON ``\u00NN``.
+
+    Only cells holding a ``\x`` pay for the rewrite.
+    """
+    c = _col(c)
+    return F.when(c.contains("\\x"), F.regexp_replace(c, _HEX_ESCAPE, "$1\\\\u00$2")).otherwise(c)
+
+
 def prepare_literal(c: Column | str) -> Column:
     """Literal text made readable by Spark's lenient JSON reader: None as null, bare tokens quoted."""
-    return quote_bare_tokens(none_to_null(c))
+    return quote_bare_tokens(none_to_null(hex_escapes_to_json(c)))
 
 
 def literal_to_json(c: Column | str) -> Column:

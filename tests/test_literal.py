@@ -88,8 +88,9 @@ def test_amounts(spark):
         assert (None if o is None else str(o)) == want, raw
 
 
-printable = st.characters(blacklist_categories=("Cs", "Cc", "Cn", "Co", "Zl", "Zp"))
-text_values = st.text(alphabet=printable, max_size=12).filter(str.isprintable)
+# Any character of the basic plane but surrogates: repr escapes the unprintable ones as \xNN or \uNNNN.
+characters = st.characters(blacklist_categories=("Cs",), max_codepoint=0xFFFF)
+text_values = st.text(alphabet=characters, max_size=12)
 scalars = st.one_of(st.booleans(), st.integers(-10**9, 10**9),
                     st.floats(allow_nan=False, allow_infinity=False, width=32))
 records = st.dictionaries(st.from_regex(r"[a-z][a-z _]{0,8}", fullmatch=True),
@@ -104,7 +105,8 @@ def as_text(v):
 @settings(max_examples=3, deadline=None)
 @given(st.lists(st.lists(records, max_size=4), min_size=30, max_size=30))
 def test_repr_round_trip(spark, cases):
-    """``repr`` of random records parses back to the same keys and values (scalars as their text)."""
+    """``repr`` of random records parses back to the same keys and values (scalars as their text),
+    escapes included."""
     df = spark.createDataFrame([(i, repr(c)) for i, c in enumerate(cases)], "i int, t string")
     got = {r.i: r.p for r in df.select("i", L.parse_literal_list(F.col("t")).alias("p")).collect()}
     for i, recs in enumerate(cases):
