@@ -1,4 +1,4 @@
-"""Brute-force reference implementations for tests: plain Python over collected rows.
+"""Brute-force versions of the jobs for tests: plain Python over collected rows.
 
 The literal parser below is written independently of the Spark expressions under test: a
 small recursive-descent reader of Python-literal records, lists, strings, None and bare codes.
