@@ -134,3 +134,8 @@ def test_transaction_edge_cases(spark):
     assert got["no_tt_first"] == [("$3", "2024-03-09 10:11:12.123456", None, None), ("$4", None, None, None)]
     assert got["date_only"] == [("$6", None, "x", "A")]
     assert not {"empty", "null", "cut"} & set(got)
+
+
+def test_repeated_key_keeps_last_value(spark):
+    # Made-up record with a key written twice, as Python's dict literal allows.
+    assert dict(one(spark, "{'a': 'x', 'b': 1, 'a': None}", L.parse_literal_record)) == {"a": None, "b": "1"}
