@@ -78,3 +78,16 @@ def test_heavy_hitters_and_quantiles(spark):
     d = sketches.approx_distinct(spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "x")], "f string, t string"),
                                  "f", "t", "n")
     assert {r.f: r.n for r in d.collect()} == {"a": 2, "b": 1}
+
+
+def test_transfer_components_job(spark, small_dir):
+    from collections import Counter
+
+    from flatbed.plans import network
+    from tests import oracle
+    rows = spark.read.parquet(f"{small_dir}/client_bronze.parquet").select("runtime_id", "transactions").collect()
+    edges = [(f, t) for _, f, t, *_ in oracle.transactions([(r[0], r[1]) for r in rows]) if f is not None and t is not None]
+    comp = _components_brute(edges)
+    sizes = Counter(comp.values())
+    got = {r.party: (r.component, r.component_size) for r in network.run_transfer_network_components(spark, small_dir).collect()}
+    assert got == {n: (c, sizes[c]) for n, c in comp.items()}
