@@ -91,3 +91,16 @@ def test_transfer_components_job(spark, small_dir):
     sizes = Counter(comp.values())
     got = {r.party: (r.component, r.component_size) for r in network.run_transfer_network_components(spark, small_dir).collect()}
     assert got == {n: (c, sizes[c]) for n, c in comp.items()}
+
+
+def test_distinct_per_key_exact_with_hot_key(spark):
+    # Made-up payments: one payer holds a third of the rows; NULL parties are left out.
+    rows = [("HOT", f"R{i % 97}") for i in range(3000)] + [(f"P{i % 500}", f"R{i % 7}") for i in range(6000)]
+    rows += [(None, "R1"), ("P1", None)]
+    df = spark.createDataFrame(rows, "f string, t string")
+    got = {r.f: r.n for r in sketches.distinct_per_key(df, "f", "t", "n").collect()}
+    want = {}
+    for f, t in rows:
+        if f is not None and t is not None:
+            want.setdefault(f, set()).add(t)
+    assert got == {k: len(v) for k, v in want.items()}
