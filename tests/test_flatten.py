@@ -46,3 +46,12 @@ def test_odd_rows_keep_row_counts(spark, data_root):
     assert FL.flatten_addresses(b).count() == b.count()
     rows = [(r[0], r[1]) for r in b.select("runtime_id", "transactions").collect()]
     assert FL.flatten_transactions(b).count() == len(oracle.transactions(rows))
+
+
+def test_odd_tables_match_brute_force(spark, data_root):
+    b = spark.read.parquet(f"{data_root}/odd/client_bronze.parquet")
+    rows = b.select("runtime_id", "transactions", "address").collect()
+    assert oracle.multiset(FL.flatten_transactions(b).collect()) == \
+        oracle.multiset(oracle.transactions([(r[0], r[1]) for r in rows]))
+    assert oracle.multiset(FL.flatten_addresses(b).collect()) == \
+        oracle.multiset((r[0], *oracle.address(r[2])) for r in rows)
