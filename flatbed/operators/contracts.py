@@ -83,18 +83,15 @@ def length_violations(df: DataFrame, limits: Mapping[str, int], key: str = "runt
               .select(key, "v.column_name", "v.length"))
 
 
-def orphan_rows(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str | None = None,
-                hot: list | None = None) -> DataFrame:
+def orphan_rows(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str | None = None) -> DataFrame:
     """Child rows whose non-NULL link value has no parent row, repeats kept.
 
-    The parent side is reduced to its distinct keys before the anti join; child keys holding
-    a large share of the rows are split off and joined by broadcast against their few keys.
+    The parent side is reduced to its distinct keys before the anti join.
     """
-    from flatbed.operators.skew import skew_join
     parent_col = parent_col or child_col
     keys = parent.select(F.col(parent_col).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
     linked = child.where(F.col(child_col).isNotNull())
-    return skew_join(linked, keys, child_col, "left_anti", right_on="_parent_key", hot=hot)
+    return skew_join(linked, keys, child_col, "left_anti", right_on="_parent_key")
 
 
 def cascade_delete(parent: DataFrame, children: Mapping[str, DataFrame], on: str,
@@ -116,7 +113,6 @@ class TableRules:
     unique: tuple[str, ...] = ()
     max_length: Mapping[str, int] = field(default_factory=dict)
     link: str | None = None  # column that must hold a parent key
-    hot_prone: tuple[str, ...] = ()  # unique columns where one value may hold many rows
 
 
 def rule_flags(df: DataFrame, rules: TableRules, parent_keys: DataFrame | None = None,
@@ -124,10 +120,8 @@ def rule_flags(df: DataFrame, rules: TableRules, parent_keys: DataFrame | None =
     """``df`` plus ``broken``: ``array<struct<rule, column_name>>`` of every rule each row breaks.
 
     Uniqueness and links need a shuffle each (a count per value, an outer join with the
-    distinct parent keys); the other rules are row-local. Unique columns listed as hot-prone
-    (a shared mail can sit on a large share of rows) have their hot values salted in the join.
+    distinct parent keys); the other rules are row-local.
     """
-    from flatbed.operators.skew import skew_join
     out = df
     flags: list[Column] = []
     for c in rules.not_null:
@@ -138,7 +132,7 @@ def rule_flags(df: DataFrame, rules: TableRules, parent_keys: DataFrame | None =
         cnt = f"_dup_{c}"
         counts = (df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias(cnt))
                     .where(F.col(cnt) > 1))
-        out = skew_join(out, counts, c, "left") if c in rules.hot_prone else out.join(counts, c, "left")
+        out = skew_join(out, counts, c, "left")
         flags.append(F.when(F.col(cnt).isNotNull(), _flag("unique", c)))
     if rules.link is not None and parent_keys is not None:
         keys = parent_keys.select(F.col(key).alias("_linked")).distinct()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatbed.operators.skew import hot_keys
+from flatbed.operators.skew import hot_keys, skew_join
 from flatbed.session import checkpoint_root
 
 
@@ -33,14 +33,14 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Attach every larger neighbour of ``u`` to the smallest node of ``u``'s neighbourhood."""
     both = _undirected(edges)
     low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return _canonical(both.where(F.col("v") > F.col("u")).join(low, "u"), "v", "m")
+    return _canonical(skew_join(both.where(F.col("v") > F.col("u")), low, "u"), "v", "m")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach ``u`` and its smaller neighbours to the smallest of them."""
     down = _undirected(edges).where(F.col("v") < F.col("u"))
     low = down.groupBy("u").agg(F.min("v").alias("m"))
-    moved = down.join(low, "u").select("v", "m")
+    moved = skew_join(down, low, "u").select("v", "m")
     return _canonical(moved.unionByName(low.select(F.col("u").alias("v"), "m")), "v", "m")
 
 
@@ -66,20 +66,21 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
     MapReduce and Beyond", 2014) shrink every component to a star around its minimum in a
     logarithmic number of rounds. Direction, repeats and self-edges are ignored; a node seen
     only on self-edges is its own component. A hub node's many edges meet its single
-    neighbourhood-minimum row in each round's join; adaptive execution splits that skewed
-    partition at run time, which costs no extra job per round.
+    neighbourhood-minimum row in each round's join, in a form that adaptive execution can split
+    over many tasks. ``edges`` is computed once.
     """
-    nodes = (edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node")))
-                  .where(F.col("node").isNotNull()).distinct())
-    current = _freeze(_canonical(edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()), src, dst))
+    distinct = _freeze(edges.select(F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b"))
+                            .where(F.col("a").isNotNull()).distinct())
+    nodes = distinct.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    current = distinct.where("a != b")
     for _ in range(max_rounds):
-        current = _freeze(_small_star(_large_star(current)))
         if _is_star_forest(current):
             break
+        current = _freeze(_small_star(_large_star(current)))
     else:
         raise RuntimeError("connected components did not converge")
-    return (nodes.join(current.select(F.col("b").alias("node"), F.col("a").alias("root")), "node", "left")
-                 .select("node", F.coalesce("root", "node").alias("component")))
+    return (skew_join(nodes, current.select(F.col("b").alias("node"), F.col("a").alias("root")), "node", "left")
+            .select("node", F.coalesce("root", "node").alias("component")))
 
 
 def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float = 0.85,
@@ -95,8 +96,8 @@ def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float =
     """
     spark = edges.sparkSession
     n_parts = partitions or spark.sparkContext.defaultParallelism
-    w = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()).groupBy(
-        F.col(src).alias("s"), F.col(dst).alias("d")).agg(F.sum(weight).cast("double").alias("w"))
+    w = _freeze(edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()).groupBy(
+        F.col(src).alias("s"), F.col(dst).alias("d")).agg(F.sum(weight).cast("double").alias("w")))
     out_w = w.groupBy("s").agg(F.sum("w").alias("out"))
     probs = w.join(out_w, "s").select("s", "d", (F.col("w") / F.col("out")).alias("p"))
     # Sources holding a large share of the edges stay spread out and meet their ranks by
@@ -132,5 +133,5 @@ def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float =
                         F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dangling")).first()
         ranks, dangling = nxt.drop("_old"), stats["dangling"] or 0.0
         if stats["delta"] < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks did not converge to {tol} in {max_iter} rounds")

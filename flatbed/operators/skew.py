@@ -10,7 +10,6 @@ def hot_keys(df: DataFrame, key: str, share: float) -> list:
     """Keys holding at least ``share`` of ``df``'s rows: at most ``1 / share`` values.
 
     One partial aggregation of the key column; only keys above the share reach the driver.
-    ``df`` may be a sample: the shares, not the counts, decide.
     """
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).first()[0] or 0
@@ -19,57 +18,15 @@ def hot_keys(df: DataFrame, key: str, share: float) -> list:
     return [r[0] for r in counts.where(F.col("_n") >= F.lit(share * total)).select(key).collect()]
 
 
-def skew_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner", share: float = 0.01,
-              right_on: str | None = None, hot: list | None = None, salts: int | None = None) -> DataFrame:
-    """``left.join(right, left[on] == right[right_on], how)`` with hot keys of ``left`` salted.
+def skew_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner", right_on: str | None = None) -> DataFrame:
+    """``left.join(right, on, how)`` whose hot keys adaptive execution can split over many tasks.
 
-    Rows of ``left`` whose key holds at least ``share`` of its rows get a salt from a hash of
-    their own values, spreading each hot key over ``salts`` shuffle partitions; the matching
-    rows of ``right`` (one per key, or a few) are copied once per salt, at most
-    ``salts / share`` extra rows. Cold keys keep salt 0 and join as usual. ``left`` and
-    ``right`` are each computed once, in one shuffle join. ``how`` is inner, left, left_semi
-    or left_anti; every left row still meets exactly the right rows of its key.
-
-    Finding the hot keys costs one pass over ``left``'s key. When ``left`` is expensive to
-    compute, pass ``hot`` instead, found on a cheaper source (a base column, or a sample of
-    the input taken before the expensive step); a key it misses is still joined correctly,
-    unsalted, where adaptive execution can split its partition.
+    Spark splits a skewed partition only if both sides were shuffled for the join itself; a side
+    that is already grouped by the key would skip that shuffle. So the key's hash joins as a
+    second key, by which neither side is grouped. ``right_on`` names the key on the right side
+    if it differs; the result has the left side's key only. ``right`` may derive from ``left``.
     """
-    right_on = right_on or on
-    if hot is None:
-        hot = hot_keys(left, on, share)
-    if not hot:
-        return _join(left, right, on, right_on, how)
-    n = salts or max(8, min(512, left.sparkSession.sparkContext.defaultParallelism))
-    hashable = [f.name for f in left.schema.fields if _hashable(f.dataType)]
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in hashable]), F.lit(n)) if hashable else \
-        (F.rand(17) * n).cast("long")
-    salted_left = left.withColumn("_salt", F.when(F.col(on).isin(hot), spread).otherwise(F.lit(0)).cast("long"))
-    copies = F.when(F.col(right_on).isin(hot), F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))) \
-        .otherwise(F.array(F.lit(0).cast("long")))
-    salted_right = right.withColumn("_rsalt", F.explode(copies))
-    cond = (salted_left[on] == salted_right[right_on]) & (salted_left["_salt"] == salted_right["_rsalt"])
-    joined = salted_left.join(salted_right, cond, how)
-    if how in ("left_semi", "left_anti"):
-        return joined.drop("_salt")
-    out = joined.drop("_salt", "_rsalt")
-    if on == right_on:
-        out = out.drop(salted_right[right_on])
-    return out
-
-
-def _hashable(t) -> bool:
-    from pyspark.sql.types import ArrayType, MapType, StructType
-    if isinstance(t, MapType):
-        return False
-    if isinstance(t, ArrayType):
-        return _hashable(t.elementType)
-    if isinstance(t, StructType):
-        return all(_hashable(f.dataType) for f in t.fields)
-    return True
-
-
-def _join(left: DataFrame, right: DataFrame, on: str, right_on: str, how: str) -> DataFrame:
-    if on == right_on:
-        return left.join(right, on, how)
-    return left.join(right, left[on] == right[right_on], how)
+    if right_on and right_on != on:
+        right = right.withColumnRenamed(right_on, on)
+    return (left.withColumn("_hash", F.xxhash64(on))
+                .join(right.withColumn("_hash", F.xxhash64(on)), [on, "_hash"], how).drop("_hash"))

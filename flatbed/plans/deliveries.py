@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flatbed.functions import literal as L
 from flatbed.operators.columns import row_id
-from flatbed.operators.skew import hot_keys
+from flatbed.operators.skew import skew_join
 from flatbed.operators.versions import latest_versions
 from flatbed.plans.flatten import spread
 from flatbed.plans.ingest import export_records, ingest_raw_export
@@ -98,16 +98,14 @@ def run_export_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_file_stats(_lines(spark, tables_dir), default_cores(spark))
 
 
-def late_export_records(records: DataFrame, bronze_df: DataFrame, hot: list | None = None) -> DataFrame:
+def late_export_records(records: DataFrame, bronze_df: DataFrame) -> DataFrame:
     """Export records older than the newest stored version of the same client.
 
-    The stored side is first reduced to one row per client; clients holding a large share of
-    the export records are split off and joined by broadcast against their few stored rows.
+    The stored side is first reduced to one row per client.
     """
-    from flatbed.operators.skew import skew_join
     stored = bronze_df.groupBy("client_key").agg(F.max("updated_at").alias("stored_updated_at"))
     # A NULL updated_at never compares as earlier, so the join condition drops it.
-    return (skew_join(records, stored, "client_key", hot=hot)
+    return (skew_join(records, stored, "client_key")
                    .where(F.col("updated_at") < F.col("stored_updated_at"))
                    .select("file_id", "line_no", "client_key", "updated_at", "stored_updated_at"))
 
@@ -117,8 +115,7 @@ def run_late_export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = export_records(_lines(spark, tables_dir), cores=default_cores(spark)).select(
         "file_id", "line_no", "client_key", "updated_at")
     stored = read_table(spark, tables_dir, "client_bronze", ["client_key", "updated_at"])
-    # Hot clients are found on the stored key column (one cheap pass), not on parsed exports.
-    return late_export_records(records, stored, hot=hot_keys(stored, "client_key", 0.01))
+    return late_export_records(records, stored)
 
 
 def merge_candidates(bronze_df: DataFrame, records: DataFrame, files: DataFrame) -> DataFrame:

@@ -27,7 +27,6 @@ CLIENT_RULES = TableRules(
     not_null=("runtime_id", "names", "mail", "account_created_at"),
     unique=("runtime_id", "mail"),
     max_length={"runtime_id": 50, "names": 255, "mail": 255},
-    hot_prone=("mail",),
 )
 ADDRESS_RULES = TableRules(
     name="address", schema=ADDRESS_SCHEMA,
