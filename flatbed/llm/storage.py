@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatbed.operators.skew import skew_join
 from flatbed.session import scratch_path
 
 
@@ -28,3 +29,21 @@ def numbered(docs: DataFrame, label: str) -> DataFrame:
     return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), label)
 
 
+
+
+def dense_numbers(table: DataFrame, group: str, place: str, name: str) -> DataFrame:
+    """``table`` plus ``name``: numbers from 0 without gaps within each ``group``, in order of ``place``.
+
+    ``place`` comes from ``monotonically_increasing_id`` in a stored table, so its upper bits name
+    the partition a row was written from. Rows are numbered within a partition, and each partition's
+    start is the sum of the counts before it: no task sees a whole group.
+    """
+    chunked = table.withColumn("_chunk", F.shiftright(place, 33))
+    local = chunked.withColumn("_local", F.row_number().over(Window.partitionBy(group, "_chunk").orderBy(place)))
+    counts = chunked.groupBy(group, "_chunk").agg(F.count("*").alias("_count"))
+    before = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(F.struct(group, "_chunk").alias("_key"),
+                           F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_start"))
+    return (skew_join(local.withColumn("_key", F.struct(group, "_chunk")), starts, "_key")
+            .withColumn(name, F.col("_start") + F.col("_local") - 1)
+            .drop("_key", "_chunk", "_local", "_start"))
