@@ -5,11 +5,12 @@
 2. A class's signature comes from two permutations only: the first scrambles the shingle hashes,
    the second is applied again and again, circularly shifted by one more place for every
    coordinate (C-MinHash). ``BANDS`` groups of ``ROWS`` coordinates are the buckets of the class.
-3. Each bucket's smallest class is compared with the others on their full shingle sets, and
-   connected components join what is linked.
+3. In each bucket the class that shares most buckets with others is compared with the rest on the
+   full shingle sets, and connected components join what is linked.
 4. Only where a bucket still holds several components are the classes outside its main component
-   compared with those of other components. So classes that are known to belong together are
-   never paired again, and no link between components is missed within a bucket.
+   compared with the others there, in blocks that look up all their shingles at once. So classes
+   of one component are never compared again, no pairs are listed, and no link between components
+   is missed within a bucket.
 
 Two classes with a similarity of 0.85 share no bucket with a probability below 1 in 100,000
 (0.8: 1 in 2,500).
@@ -31,6 +32,8 @@ from flatbed.operators.skew import skew_join
 from flatbed.sources.parquet import read_table
 
 ROWS, BANDS = 5, 20
+#: Classes of either side in one comparison of step 4, on average.
+BLOCK = 1000
 U32 = np.uint32
 
 
@@ -125,6 +128,51 @@ def _may_link(n: str, m: str, percent: int):
     return 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
 
+def _bridges(width: int, percent: int):
+    """For ``applyInArrow``: the linked components among a block of strays and a block of others.
+
+    Each other set is looked up in the strays' sorted shingles, so that all strays are compared at once.
+    """
+    def run(group: pa.Table) -> pa.Table:
+        stray = group.column("stray").to_numpy()
+        component = group.column("component").to_numpy()
+        sets = list(_each_set(group.column("text"), width))
+        strays = np.flatnonzero(stray)
+        sizes = np.array([len(sets[i]) for i in strays], np.int64)
+        values = np.concatenate([sets[i] for i in strays]) if len(strays) else np.empty(0, U64)
+        order = np.argsort(values, kind="stable")
+        values, owner = values[order], np.repeat(np.arange(len(strays)), sizes)[order]
+        found = set()
+        for i in np.flatnonzero(~stray):
+            low, high = np.searchsorted(values, sets[i], "left"), np.searchsorted(values, sets[i], "right")
+            n = high - low
+            at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+            common = np.bincount(owner[at], minlength=len(strays))
+            linked = strays[100 * common >= percent * (sizes + len(sets[i]) - common)]
+            found.update((int(component[j]), int(component[i])) for j in linked if component[j] != component[i])
+        pairs = np.array(sorted(found), np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+    return run
+
+
+def _across(mixed: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between components, of ``(main, id, component)``: classes that met in buckets with one main component.
+
+    Classes outside the main component are compared with all others of their ``main``, block by block.
+    """
+    here = stored(mixed.distinct().withColumn("stray", F.col("component") != F.col("main")), "mixed")
+    split = here.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"),
+                                     F.ceil(F.count_if("stray") / BLOCK).alias("stray_blocks"))
+    sized = skew_join(here, split, "main")
+    upto = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    strays = sized.where("stray").select("main", "id", "component", "stray", own("stray_blocks").alias("i"), upto("blocks").alias("j"))
+    others = sized.select("main", "id", "component", F.lit(False).alias("stray"), upto("stray_blocks").alias("i"), own("blocks").alias("j"))
+    texts = rows.select(F.col("row").alias("id"), "text")
+    return (skew_join(strays.unionByName(others), texts, "id").groupBy("main", "i", "j")
+            .applyInArrow(_bridges(width, percent), "a long, b long").distinct())
+
+
 def _components(rows: DataFrame, width: int, percent: int) -> DataFrame:
     """Per row of ``(row, doc_id, text)``: set size and the row that stands for its component."""
     sketches = stored(rows.select("row", "text").mapInArrow(
@@ -133,31 +181,26 @@ def _components(rows: DataFrame, width: int, percent: int) -> DataFrame:
                      .agg(F.min("row").alias("id"), F.first("n_shingles").alias("n"), F.first("buckets").alias("buckets")),
                      "classes")
     members = classes.select("id", "n", F.explode("buckets").alias("bucket"))
-    pivots = (members.groupBy("bucket").agg(F.min(F.struct("id", "n")).alias("pivot"), F.count("*").alias("size"))
-                     .where("size > 1").select("bucket", F.col("pivot.id").alias("pivot"), F.col("pivot.n").alias("m")))
-    crowded = stored(skew_join(members, pivots, "bucket"), "buckets")
-    first = (crowded.where((F.col("id") != F.col("pivot")) & _may_link("n", "m", percent))
-                    .select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct())
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    crowded = stored(skew_join(members, sizes, "bucket"), "buckets")
+    # The class that shares its buckets with the most others is the likeliest to be linked to them.
+    central = crowded.groupBy("id").agg(F.sum("size").alias("shared"))
+    pivots = (skew_join(crowded.drop("size"), central, "id").groupBy("bucket")
+              .agg(F.max(F.struct("shared", (-F.col("id")).alias("first"), "n")).alias("pivot"))
+              .select("bucket", (-F.col("pivot.first")).alias("pivot"), F.col("pivot.n").alias("m")))
+    first = (skew_join(crowded, stored(pivots, "pivots"), "bucket")
+             .where((F.col("id") != F.col("pivot")) & _may_link("n", "m", percent))
+             .select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct())
     links = stored(_linked(first, rows, width, percent), "links")
     near = stored(connected_components(links, "a", "b"), "components")
 
     labelled = stored(skew_join(crowded, near.withColumnRenamed("node", "id"), "id", "left")
-                      .select("bucket", "id", "n", F.coalesce("component", "id").alias("component")), "labelled")
+                      .select("bucket", "id", F.coalesce("component", "id").alias("component")), "labelled")
     main = (labelled.groupBy("bucket", "component").agg(F.count("*").alias("size")).groupBy("bucket")
                     .agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("components"))
                     .where("components > 1").select("bucket", F.col("main.component").alias("main")))
-    mixed = stored(skew_join(labelled, main, "bucket"), "mixed")
-    strays = mixed.where("component != main").select(
-        "bucket", F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("component").alias("component2"))
-    across = (skew_join(mixed, strays, "bucket")
-              .where((F.col("component") != F.col("component2")) & _may_link("n", "n2", percent))
-              .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b"),
-                      F.least("component", "component2").alias("component"),
-                      F.greatest("component", "component2").alias("component2")).distinct())
-    across = stored(across, "across")
-    bridges = skew_join(_linked(across.select("a", "b"), rows, width, percent).withColumn("pair", F.struct("a", "b")),
-                     across.select(F.struct("a", "b").alias("pair"), "component", "component2"), "pair")
-    merged = connected_components(stored(bridges.select("component", "component2"), "bridges"), "component", "component2")
+    mixed = skew_join(labelled, main, "bucket").select("main", "id", "component")
+    merged = connected_components(stored(_across(mixed, rows, width, percent), "bridges"), "a", "b")
     final = (skew_join(near.withColumnRenamed("component", "old"),
                     merged.select(F.col("node").alias("old"), F.col("component").alias("new")), "old", "left")
              .select("node", F.coalesce("new", "old").alias("component"))
