@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 AMOUNT_TYPE = "decimal(38,6)"
 
-# Optional '-', optional '$', digits (plain, or grouped by ',' in threes), optional '.' and digits.
-_AMOUNT = r"^(-?)\$?((?:\d{1,3}(?:,\d{3})+|\d+)(?:\.\d+)?)$"
+# Optional '-', optional '$', digits (plain, or grouped by ',' in threes), optional '.' and up to six digits that count.
+_AMOUNT = r"^(-?)\$?((?:\d{1,3}(?:,\d{3})+|\d+)(?:\.\d{1,6}0*)?)$"
 
 
 def trim_space(c: Column) -> Column:
     """Remove edge white space (any Unicode white space, not only U+0020)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def amount_value(c: Column) -> Column:

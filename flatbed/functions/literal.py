@@ -32,6 +32,8 @@ _BARE_TOKEN_OUTSIDE_QUOTES = r"\G((?:" + QUOTED + r"|(?!" + _BARE_TOKEN + r""")[
 
 RECORD_TYPE = "map<string,string>"
 RECORD_LIST_TYPE = "array<map<string,string>>"
+# A raw tab or other control character inside quoted text belongs to the text.
+JSON_OPTIONS = {"allowUnquotedControlChars": "true"}
 
 
 def _col(c: Column | str) -> Column:
@@ -80,14 +82,17 @@ def parse_literal_record(c: Column | str) -> Column:
     """Literal record text as ``map<string,string>`` in written key order.
 
     Nested records come back as compact JSON text, ready for :func:`parse_json_record`.
-    NULL for NULL, empty, cut-off or otherwise unparseable text.
+    NULL for NULL, empty, cut-off or otherwise unparseable text, also if more text follows the record:
+    it is read as the only element of a list, which makes Spark read to the end.
     """
-    return F.from_json(prepare_literal(c), RECORD_TYPE)
+    records = F.from_json(F.concat(F.lit("["), prepare_literal(c), F.lit("]")), RECORD_LIST_TYPE, JSON_OPTIONS)
+    return F.when(F.size(records) == 1, F.get(records, 0))
 
 
 def parse_literal_list(c: Column | str) -> Column:
     """Literal list-of-records text as ``array<map<string,string>>``; NULL when malformed."""
-    return F.from_json(prepare_literal(c), RECORD_LIST_TYPE)
+    whole = F.concat(F.lit('{"list": '), prepare_literal(c), F.lit("}"))
+    return F.from_json(whole, f"map<string,{RECORD_LIST_TYPE}>", JSON_OPTIONS)["list"]
 
 
 def parse_json_record(c: Column | str) -> Column:

@@ -21,15 +21,15 @@ def export_records(lines: DataFrame, header: Sequence[str] | None = None,
                    cores: int | None = None, keep: Sequence[str] = ("file_id", "line_no")) -> DataFrame:
     """Typed records of every data line, with ``file_id`` and ``line_no``; repeated lines stay.
 
-    Files whose header is not the expected one are left out: a wrong header means the cells
-    would land in the wrong columns. The header check reads only line 0 of each file and the
-    file ids; with ``cores``, a small set of data lines is spread over the cores before parsing.
+    Columns are named by the expected header. A file with another header, or none, stops the job
+    (:class:`~flatbed.sources.exports.HeaderMismatch`), as its cells would land in the wrong columns.
+    The check reads only line 0 of each file and the file ids; with ``cores``, a small set of
+    data lines is spread over the cores before parsing.
     """
-    header = list(header) if header is not None else X.raw_header(lines)
+    header = list(header or expected)
     data = X.data_lines(lines)
     if check_headers:
-        ok = X.header_check(lines, expected).where("header_ok").select("file_id")
-        data = data.join(ok, "file_id", "left_semi")
+        X.require_headers(lines, expected)
     if cores:
         data = spread(data, cores)
     raw = X.csv_scan_lines(data, header, keep)

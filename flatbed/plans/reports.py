@@ -36,9 +36,14 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
+def lower_trimmed(c: Column) -> Column:
+    """Text without edge white space in simple lower case: one character for each, whatever stands around it."""
+    return F.lower(F.translate(trim_space(c), "İΣ", "iσ"))
+
+
 def type_group(c: Column) -> Column:
     """Transaction type as grouped in reports: edge white space removed, lower-cased."""
-    return F.lower(trim_space(c))
+    return lower_trimmed(c)
 
 
 # ---------------------------------------------------------------- newest versions
@@ -154,7 +159,7 @@ def mail_conflicts(bronze_df: DataFrame) -> DataFrame:
     on the map side before the shuffle.
     """
     pairs = (bronze_df.where(F.col("mail").isNotNull())
-                      .select(F.lower(trim_space(F.col("mail"))).alias("mail_norm"), "client_key").distinct())
+                      .select(lower_trimmed(F.col("mail")).alias("mail_norm"), "client_key").distinct())
     return (pairs.groupBy("mail_norm")
                  .agg(F.count(F.lit(1)).alias("client_count"), F.min("client_key").alias("min_client_key"))
                  .where(F.col("client_count") >= 2))

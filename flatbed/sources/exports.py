@@ -55,6 +55,21 @@ def header_check(lines: DataFrame, expected: Sequence[str] = EXPORT_HEADER) -> D
                          F.coalesce(F.col("h.cells") == want, F.lit(False)).alias("header_ok")))
 
 
+class HeaderMismatch(ValueError):
+    """Export files lack the expected header; ``file_ids`` has the first of them."""
+
+    def __init__(self, file_ids: list[int]):
+        self.file_ids = file_ids
+        super().__init__(f"export files without the expected header: {file_ids}")
+
+
+def require_headers(lines: DataFrame, expected: Sequence[str] = EXPORT_HEADER) -> None:
+    """Raise :class:`HeaderMismatch` if a file's header is missing or not the expected one."""
+    wrong = header_check(lines, expected).where(~F.col("header_ok")).orderBy("file_id").limit(20).collect()
+    if wrong:
+        raise HeaderMismatch([r.file_id for r in wrong])
+
+
 def malformed_lines(lines: DataFrame, width: int = len(EXPORT_HEADER)) -> DataFrame:
     """Data lines that are not one complete CSV record of ``width`` cells, with the reason."""
     reason = (F.when(ends_in_open_quote(F.col("line")), F.lit("open_quote"))

@@ -107,7 +107,10 @@ def parse_literal(text):
     if text is None or text == "":
         return None
     try:
-        return _Reader(text).value()
+        reader = _Reader(text)
+        value = reader.value()
+        reader.ws()
+        return value if reader.i == len(text) else None
     except (ParseError, IndexError):
         return None
 

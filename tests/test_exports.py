@@ -1,5 +1,6 @@
 """Export lines read as CSV, header checks and quarantine on lines built here."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from flatbed.functions.csvtext import cell_count, ends_in_open_quote, split_cells
@@ -32,10 +33,14 @@ def test_ingest_reads_cells_exactly(spark):
             (1, 1, '7,"  Ann ""A"" ",ann@x,"{\'address\': {}}",2020-01-02 03:04:05,[],2020-01-02 03:04:05,'
                    '2024-05-06 07:08:09'),
             (1, 2, '8,Bo,,"{}",,"[{\'amount\': \'$1\''),
-            (2, 0, "client key,names,mail"),
-            (2, 1, "9,Cy,c@x")]
+            (0, 0, "client key,mail,names"),
+            (0, 1, "9,c@x,Cy")]
+    with pytest.raises(X.HeaderMismatch) as stopped:
+        export_records(lines_df(spark, rows))
+    assert stopped.value.file_ids == [0]
+    rows = rows[:-2]
     recs = export_records(lines_df(spark, rows)).orderBy("file_id", "line_no").collect()
-    assert len(recs) == 2  # file 2's header is not the export header
+    assert len(recs) == 2
     a, b = recs
     assert a.client_key == 7 and a.names == '  Ann "A" ' and a.transactions == "[]"
     assert a.updated_at.replace(tzinfo=None).isoformat() == "2024-05-06T07:08:09"

@@ -139,3 +139,13 @@ def test_transaction_edge_cases(spark):
 def test_repeated_key_keeps_last_value(spark):
     # Made-up record with a key written twice, as Python's dict literal allows.
     assert dict(one(spark, "{'a': 'x', 'b': 1, 'a': None}", L.parse_literal_record)) == {"a": None, "b": "1"}
+
+
+def test_whole_cell_is_read(spark):
+    # Made-up cells with text after the value, a raw tab inside one, and a doubled bracket.
+    cells = ["{'a': 'x'}", "{'a': 'x\ty'}", "{'a': 'x'} z", "{'a': 'x'}}", "{'a': 'x'}, {'a': 'y'}", "junk", "", None]
+    rows = spark.createDataFrame([(c, None if c is None else f"[{c}]") for c in cells] + [("{}", "[{'a': 'x'}]]"), ("{}", "[{'a': 'x'}] z")],
+                                 "record string, list string")
+    got = rows.select(L.parse_literal_record("record").alias("r"), L.parse_literal_list("list").alias("l")).collect()
+    assert [g.r for g in got] == [{"a": "x"}, {"a": "x\ty"}, None, None, None, None, None, None, {}, {}]
+    assert [g.l for g in got] == [[{"a": "x"}], [{"a": "x\ty"}], None, None, [{"a": "x"}, {"a": "y"}], None, [], None, None, None]
