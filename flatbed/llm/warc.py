@@ -27,6 +27,8 @@ REVISIT_BYTES = 1000
 #: Records in one archive file, at most, so that a file fits in one task's memory.
 FILE_RECORDS = 5_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Bytes of an archive that are unpacked at a time; what follows a member is read again for the next.
+READ_BYTES = 8_192
 GZIP = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
 #: An empty gzip member. Spark's text writer puts a separator after every row; this one keeps the file valid.
@@ -92,14 +94,16 @@ def read_record(data: bytes, at: int = 0) -> Part:
 
 def _read_member(data: bytes, at: int) -> Part:
     """The gzip member at ``at`` with its record, or with no fields if it is empty."""
-    unpacker = zlib.decompressobj(31)
+    unpacker, parts, end = zlib.decompressobj(31), [], at
     try:
-        plain = unpacker.decompress(memoryview(data)[at:]) + unpacker.flush()
+        while not unpacker.eof and end < len(data):
+            parts.append(unpacker.decompress(data[end:end + READ_BYTES]))
+            end = min(len(data), end + READ_BYTES)
     except zlib.error as error:
         raise ValueError(str(error)) from None
     if not unpacker.eof:
         raise ValueError("cut off")
-    end = len(data) - len(unpacker.unused_data)
+    plain, end = b"".join(parts), end - len(unpacker.unused_data)
     if not plain:
         return Part(at, end)
     record = read_record(plain)
