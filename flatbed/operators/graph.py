@@ -20,8 +20,8 @@ def _freeze(df: DataFrame) -> DataFrame:
 
 def _undirected(edges: DataFrame) -> DataFrame:
     """Both orientations of canonical edges ``(a, b)``, as ``(u, v)``."""
-    return (edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
-                 .unionByName(edges.select(F.col("b").alias("u"), F.col("a").alias("v"))))
+    return edges.select(F.inline(F.array(F.struct(F.col("a").alias("u"), F.col("b").alias("v")),
+                                         F.struct(F.col("b").alias("u"), F.col("a").alias("v")))))
 
 
 def _canonical(df: DataFrame, x: str, y: str) -> DataFrame:
@@ -31,17 +31,15 @@ def _canonical(df: DataFrame, x: str, y: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach every larger neighbour of ``u`` to the smallest node of ``u``'s neighbourhood."""
-    both = _undirected(edges)
-    low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return _canonical(skew_join(both.where(F.col("v") > F.col("u")), low, "u"), "v", "m")
+    low = _undirected(edges).groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return _canonical(skew_join(edges.toDF("u", "v"), low, "u"), "v", "m")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach ``u`` and its smaller neighbours to the smallest of them."""
-    down = _undirected(edges).where(F.col("v") < F.col("u"))
+    down = edges.toDF("v", "u")
     low = down.groupBy("u").agg(F.min("v").alias("m"))
-    moved = skew_join(down, low, "u").select("v", "m")
-    return _canonical(moved.unionByName(low.select(F.col("u").alias("v"), "m")), "v", "m")
+    return _canonical(skew_join(down, low, "u").select(F.explode(F.array("u", "v")).alias("v"), "m"), "v", "m")
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -51,9 +49,8 @@ def _is_star_forest(edges: DataFrame) -> bool:
     larger), and the forest is a set of stars when no node is a leaf twice or both a root and
     a leaf.
     """
-    roles = (edges.select(F.col("a").alias("node"), F.lit(1).alias("root"), F.lit(0).alias("leaf"))
-                  .unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("root"), F.lit(1).alias("leaf"))))
-    per_node = roles.groupBy("node").agg(F.sum("root").alias("r"), F.sum("leaf").alias("l"))
+    roles = _undirected(edges).select(F.col("u").alias("node"), (F.col("u") < F.col("v")).alias("root"))
+    per_node = roles.groupBy("node").agg(F.count_if("root").alias("r"), F.count_if(~F.col("root")).alias("l"))
     bad = per_node.agg(F.sum(F.when((F.col("l") > 1) | ((F.col("l") > 0) & (F.col("r") > 0)), 1)
                              .otherwise(0)).alias("bad")).first()["bad"]
     return not bad
