@@ -22,6 +22,9 @@ from flatbed.sources.parquet import read_table
 BUCKETS = 1 << 16
 #: N-grams that a document's ratio is scaled to, so that long texts are not chosen or dropped by length.
 DRAWN = 100
+#: Target documents, on average, that the target model is learnt from. Their ids are few enough to broadcast,
+#: so that no text is shuffled to be marked.
+TARGETS = 20_000
 
 
 def features(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -59,17 +62,21 @@ def log_ratios(docs: DataFrame) -> np.ndarray:
 
 
 def resample(docs: DataFrame, target_ids: DataFrame, share: float, seed: int = 0, id_column: str = "doc_id",
-             text_column: str = "text") -> DataFrame:
+             text_column: str = "text", targets: int = TARGETS) -> DataFrame:
     """``(doc_id, log_ratio, draw, kept)`` for every input row; ``kept`` for that ``share`` of the rows.
 
-    ``target_ids`` has the ids of the target documents in its one column. ``log_ratio`` is scaled to
+    ``target_ids`` has the ids of the target documents in its one column. If they are more than
+    ``targets``, the target model is learnt from about that many, chosen by a hash of the id; the
+    model of all texts always counts every row. ``log_ratio`` is scaled to
     texts of 100 n-grams and is null for texts without words, which are never kept while others
     are left. The noise comes from ``seed`` and the id, so reruns agree; rows with the same
     draw go by id. Null ids are rows like others. An empty table gives an empty result.
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    ids = target_ids.toDF("doc_id").where("doc_id is not null").distinct().withColumn("target", F.lit(True))
-    ratios = log_ratios(rows.join(ids, "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target")))
+    ids = target_ids.toDF("doc_id").where("doc_id is not null")
+    part = min(1.0, targets / max(1, ids.count()))
+    ids = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(part * (1 << 40))).distinct().withColumn("target", F.lit(True))
+    ratios = log_ratios(rows.join(F.broadcast(ids), "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target")))
 
     @F.pandas_udf("double")
     def log_ratio(texts: pd.Series) -> pd.Series:

@@ -91,6 +91,8 @@ def test_resampling_prefers_texts_like_the_target(spark):
     assert len(found) == len(rows) and len(kept) == int(0.4 * len(rows))
     assert sum(1 for i in kept if i is None or i % 2) >= 0.95 * len(kept)
     assert Counter(found) == Counter(resample(docs.repartition(5), target, share=0.4).collect())
+    few = [r.doc_id for r in resample(docs, target, share=0.4, targets=25).collect() if r.kept]  # learnt from half of them
+    assert len(few) == len(kept) and sum(1 for i in few if i is None or i % 2) >= 0.9 * len(few)
     assert resample(docs.limit(0), target, share=0.4).count() == 0
 
 
