@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from flatbed.llm.storage import stored
 from flatbed.llm.textblocks import LINE_END, WHITE, Block, blocks, windows
+from flatbed.operators.skew import skew_join
 from flatbed.sources.parquet import read_table
 
 SYMBOLS = np.zeros(256, bool)
@@ -125,7 +126,7 @@ def quality(docs: DataFrame, tokenizers: str | None = None, id_column: str = "do
     measured = measured.withColumn("base_failed", failed)
     bands = measured.where(~failed).groupBy(F.struct("lang").alias("key")).agg(
         *[F.percentile_approx(m, [0.25, 0.75], 10_000).alias(f"{m}_band") for m in LEAST])
-    judged = measured.withColumn("key", F.struct("lang")).join(bands, "key", "left")
+    judged = skew_join(measured.withColumn("key", F.struct("lang")), bands, "key", "left")
     fits = [_within(m, F.greatest("n_words", F.lit(1))) for m in LEAST]
     return judged.withColumn("kept", ~failed & F.coalesce(fits[0] & fits[1] & fits[2], F.lit(False))).drop(
         "key", "lang", *[f"{m}_band" for m in LEAST])
