@@ -34,7 +34,7 @@ def lengths(n: int, longest: int) -> list[int]:
 def _cut(folder: str, longest: int, with_ids: bool):
     """For ``mapInArrow``: the pieces of every text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(folder).encode_ordinary
+        encode = byte_bpe(folder)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 yield piece_batch(encode, batch.slice(at, 500))

@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 from flatbed.llm.mixing import mix_sources, mixture
 from flatbed.llm.packing import lengths, pack
 from flatbed.llm.sharding import balanced_shards, difference
+from flatbed.llm.tokens import byte_bpe
 
 SCHEMA = "doc_id long, text string, source string, shard string"
 ODD = [(1, None, "a", "x"), (2, "", "a", "x"), (3, " \n ", None, None), (None, "null id", "b", "x"), (4, "same", "b", "x"),
@@ -82,6 +83,13 @@ def test_pieces_round_trip(spark):
     assert [n for _, n in by_id] == sorted(n for _, n in by_id)
 
 
+def test_long_white_space_is_encoded():
+    folder = os.environ["TOKENIZER_DIR"]
+    vocabulary = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in (" " * 1_100_000, "a b" + " " * 1_100_000 + "c  d", "a \n" + "\n" * 1_100_000 + "c", "é" + " \u3000" * 550_000 + "\n"):
+        assert byte_bpe(folder)(text) == vocabulary.encode(text, add_special_tokens=False).ids
+
+
 def test_lengths_add_up():
     assert all(sum(lengths(n, 16)) == n for n in range(100)) and lengths(45, 16) == [16, 16, 8, 4, 1]
 
