@@ -12,6 +12,8 @@ import tiktoken
 
 #: The vocabulary's split pattern.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's added token and its id; text on either side is encoded on its own.
+END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
 
 #: White space as the split pattern means it.
 WHITE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -27,7 +29,7 @@ def byte_bpe(folder: str) -> Callable[[str], list[int]]:
     ordinary, white = (tiktoken.Encoding("byte_bpe_50k", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
                        for pattern in (PATTERN, r"\s+"))
 
-    def encode(text: str) -> list[int]:
+    def between(text: str) -> list[int]:
         if len(text) <= LONG_RUN:
             return ordinary(text)
         ids, at = [], 0
@@ -37,4 +39,11 @@ def byte_bpe(folder: str) -> Callable[[str], list[int]]:
                 ids += ordinary(text[at:run.start()]) + white(text[run.start():end])
                 at = end
         return ids + ordinary(text[at:])
+
+    def encode(text: str) -> list[int]:
+        first, *rest = text.split(END_OF_TEXT)
+        ids = between(first)
+        for part in rest:
+            ids += [END_OF_TEXT_ID, *between(part)]
+        return ids
     return encode

@@ -65,7 +65,6 @@ def test_mixture_meets_its_targets(spark):
 def test_pieces_round_trip(spark):
     found = pack(spark.createDataFrame(ODD, SCHEMA), longest=64).collect()
     vocabulary = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    vocabulary.encode_special_tokens = True
     want = Counter((i, tuple([*vocabulary.encode(t or "", add_special_tokens=False).ids, 1])) for i, t, *_ in ODD)
     parts = defaultdict(list)
     for r in found:
