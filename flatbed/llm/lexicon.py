@@ -73,16 +73,20 @@ def choose(counts: Iterable[tuple[str, int, int]], n_bad: int, n_good: int, min_
 
 
 class Matcher:
-    """Finds a lexicon's longest entries in folded text with one Aho-Corasick automaton."""
+    """Finds a lexicon's longest entries in folded text with one Aho-Corasick automaton.
+
+    Matches do not overlap, so spaces are doubled: each word has its own on either side, and an entry that
+    ends in a space leaves the next word whole.
+    """
 
     def __init__(self, lexicon: dict[str, float]):
         self.automaton = ahocorasick.Automaton()
         for p, w in lexicon.items():
-            self.automaton.add_word(p, w)
+            self.automaton.add_word(p[0] + p[1:-1].replace(" ", "  ") + p[-1], w)
         self.empty = not lexicon
         if not self.empty:
             self.automaton.make_automaton()
 
     def total(self, folded: str) -> float:
         """Weights of the longest matches summed; an exception phrase covers the stem inside it."""
-        return 0.0 if self.empty else sum(w for _, w in self.automaton.iter_long(folded))
+        return 0.0 if self.empty else sum(w for _, w in self.automaton.iter_long(folded.replace(" ", "  ")))

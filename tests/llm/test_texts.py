@@ -12,6 +12,7 @@ import pytest
 
 from flatbed.llm import textblocks, warc
 from flatbed.llm.importance import resample
+from flatbed.llm.lexicon import Matcher, fold
 from flatbed.llm.quality_rules import quality
 from flatbed.llm.toxicity import drop_toxic, learn
 from flatbed.llm.wordpiece import PieceCounter, token_counts
@@ -80,6 +81,12 @@ def test_toxic_words_are_learned_even_in_disguise(spark):
     assert drop_toxic(docs.limit(0), model).count() == 0
 
 
+def test_neighbouring_entries_all_count():
+    matcher = Matcher({" trash can ": 0.0, " scum": 2.0, " oaf ": 1.0, " trash": 4.0})
+    for text, total in (("the trash can scum", 2), ("oaf oaf, scummy", 4), ("trash can trash can", 0), ("trash cans", 4), ("scum", 2)):
+        assert matcher.total(fold(text)) == total, text
+
+
 def test_resampling_prefers_texts_like_the_target(spark):
     pick = random.Random(4)
     rows = [(i, prose(pick, 30) if i % 2 else " ".join(pick.choice("xyz") * 3 for _ in range(60))) for i in range(300)]
