@@ -23,7 +23,7 @@ START = "▁"
 
 
 class PieceCounter:
-    """Counts a word's greedy longest-match pieces; a word that can't be split is one unknown piece."""
+    """Counts a word's greedy longest-match pieces; a letter that begins none counts as its UTF-8 bytes."""
 
     def __init__(self, pieces: Iterable[str]):
         self.next: list[dict[str, int]] = [{}]
@@ -31,39 +31,41 @@ class PieceCounter:
         for piece in pieces:
             node = 0
             for letter in piece:
-                node = self.next[node].setdefault(letter, len(self.next))
-                if node == len(self.next):
-                    self.next.append({})
+                # Each letter has a node below the root, so that a link always leads somewhere.
+                for at in (0, node):
+                    if self.next[at].setdefault(letter, len(self.next)) == len(self.next):
+                        self.next.append({})
+                node = self.next[node][letter]
             whole.add(node)
         self.popped = [0] * len(self.next)
-        self.link: list[int | None] = [None] * len(self.next)
-        level = [0]
+        self.link = [0] * len(self.next)
+        for letter, node in self.next[0].items():
+            self.popped[node] = 1 if node in whole else len(letter.encode())
+        level = list(self.next[0].values())
         while level:
             below = []
             for parent in level:
                 for letter, node in self.next[parent].items():
                     below.append(node)
                     if node in whole:
-                        self.popped[node], self.link[node] = 1, 0
+                        self.popped[node] = 1
                         continue
                     count, at = self.popped[parent], self.link[parent]
-                    while at is not None and letter not in self.next[at]:
+                    while letter not in self.next[at]:
                         count, at = count + self.popped[at], self.link[at]
-                    if at is not None:
-                        self.popped[node], self.link[node] = count, self.next[at][letter]
+                    self.popped[node], self.link[node] = count, self.next[at][letter]
             level = below
 
     def __call__(self, word: str) -> int:
         count, node = 0, 0
         for letter in START + word:
-            while letter not in self.next[node]:
-                if self.link[node] is None:
-                    return 1
+            while node and letter not in self.next[node]:
                 count, node = count + self.popped[node], self.link[node]
-            node = self.next[node][letter]
+            if letter in self.next[node]:
+                node = self.next[node][letter]
+            else:
+                count += len(letter.encode())
         while node:
-            if self.link[node] is None:
-                return 1
             count, node = count + self.popped[node], self.link[node]
         return count
 
@@ -79,7 +81,7 @@ def _counter(folder: str):
 def token_counts(docs: DataFrame, tokenizers: str | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(doc_id, n_words, n_tokens)`` for every input row.
 
-    Words stand between white space. Null, empty and blank texts have none. Null or repeated ids
+    Words stand between white space. Letters outside the vocabulary count as its single-byte pieces. Null, empty and blank texts have none. Null or repeated ids
     are rows like others. An empty table gives an empty result. ``tokenizers`` is the vocabulary's folder,
     by default that in the environment variable TOKENIZER_DIR.
     """

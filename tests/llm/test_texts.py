@@ -110,14 +110,13 @@ def test_greedy_pieces():
         count, rest = 0, "▁" + word
         while rest:
             size = next((n for n in range(len(rest), 0, -1) if rest[:n] in vocabulary), None)
-            if size is None:
-                return 1
-            count, rest = count + 1, rest[size:]
+            count, rest = count + (1 if size else len(rest[0].encode())), rest[size or 1:]
         return count
     counter, pick = PieceCounter(vocabulary), random.Random(1)
     for _ in range(5000):
-        word = "".join(pick.choice("abcdxy") for _ in range(pick.randint(1, 9)))
+        word = "".join(pick.choice("abcdxyé漢") for _ in range(pick.randint(1, 9)))
         assert counter(word) == greedy(word), word
+    assert counter("a漢b") == 5  # a piece, three bytes, a piece
 
 
 def test_token_counts_of_odd_texts(spark):
