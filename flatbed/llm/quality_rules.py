@@ -102,8 +102,9 @@ def _within(name: str, n_words: Column) -> Column:
     low, high = F.col(f"{name}_band")[0], F.col(f"{name}_band")[1]
     reach = F.greatest((high - low) * REACH, F.lit(LEAST[name])) * (1 + 60 / n_words)
     value = F.col(name)
-    if name == "token_entropy":  # a short text has few tokens to choose from
-        return value >= F.least(low - reach, F.log2(n_words) * 0.5)
+    if name == "token_entropy":  # n different words have log2(n) bits, so a very short text can't reach the band
+        most = F.log2(n_words)
+        return value >= F.when(most < low - reach, most * 0.5).otherwise(low - reach)
     return (value <= high + reach) if name == "byte_share" else value.between(low - reach, high + reach)
 
 

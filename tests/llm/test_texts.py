@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import os
 import random
 import re
 from collections import Counter
@@ -9,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import sentencepiece
 
 from flatbed.llm import textblocks, warc
 from flatbed.llm.importance import resample
@@ -65,6 +67,18 @@ def test_quality_counts_and_bands(spark):
     assert all(kept[i] or failed[i] for i in range(60)) and any(kept.values())
 
 
+def test_few_words_shuffled_at_length_are_not_kept(spark):
+    pick = random.Random(5)
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    # Words of one token and equal length, so that only the variety of words differs.
+    words = [p[1:] for p in map(model.id_to_piece, range(model.vocab_size())) if re.fullmatch("▁[a-z]{4}", p)][:300]
+    rows = [(i, " ".join(pick.choices(words, k=400)), "en") for i in range(40)]
+    rows += [(100, " ".join(pick.choices(words[:25], k=400)), "en"), (101, " ".join(words[:12]), "en")]
+    found = {r.doc_id: r for r in quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert all(found[i].kept for i in (*range(40), 101))
+    assert not found[100].base_failed and not found[100].kept
+
+
 def test_toxic_words_are_learned_even_in_disguise(spark):
     pick = random.Random(3)
     # A made-up insult stands for real ones.
