@@ -1,22 +1,24 @@
 """Exact duplicates: texts that are the same once white space is taken out.
 
 A table is taken as successive deliveries. The texts of each delivery are grouped among
-themselves by digest. A stored delivery is immutable, so it gets a static binary-fuse filter
-(about 9 bits for each text). Later texts are screened with it, and only those that it reports
-are joined with the stored digests, where all 256 bits and the byte length must agree.
+themselves by digest. What a delivery brings that was not seen before is stored as a snapshot, which never
+changes, with a static binary-fuse filter (about 9 bits for each text). Later deliveries are screened with
+these filters, and only texts that one of them reports are looked up in its snapshot. The bytes of the texts in
+the buckets found there are compared as well.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatbed.llm import fuse
-from flatbed.llm.storage import numbered, stored
+from flatbed.llm.storage import mark, repeated, stored
 from flatbed.operators.skew import skew_join
 from flatbed.sources.parquet import read_table
 
@@ -55,30 +57,68 @@ def screen(incoming: DataFrame, filters: DataFrame, buckets: int) -> DataFrame:
     return keyed.groupBy("bucket").cogroup(filters.groupBy("bucket")).applyInArrow(one, schema)
 
 
-def _merge(known: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Groups of a snapshot and of a new delivery, with those that they share as one."""
-    buckets = max(1, -(-known.count() // BUCKET_SIZE))
-    screened = stored(screen(incoming, build_filters(known, buckets), buckets), "screened")
-    new = screened.where(~F.col("seen")).drop("seen")
-    other = screened.where("seen").select("digest", "bytes", F.col("first").alias("first2"), F.col("size").alias("size2"))
-    both = known.join(other, ["digest", "bytes"], "full").select(
-        "digest", "bytes", F.least("first", "first2").alias("first"),
-        (F.coalesce("size", F.lit(0)) + F.coalesce("size2", F.lit(0))).alias("size"))
-    return stored(both.unionByName(new), "snapshot")
+@dataclass
+class Snapshot:
+    """Distinct texts that one delivery brought first, with their filter."""
+
+    groups: DataFrame
+    filters: DataFrame
+    buckets: int
+
+
+def take_snapshot(groups: DataFrame) -> Snapshot:
+    """Store ``groups`` (digest, first, size) and build their filter, once and for all."""
+    groups = stored(groups, "snapshot")
+    buckets = max(1, -(-groups.count() // BUCKET_SIZE))
+    return Snapshot(groups, stored(build_filters(groups, buckets), "filters"), buckets)
+
+
+def _digest(text: Column) -> tuple[Column, Column]:
+    """A text without white space, and its digest."""
+    bare = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", "")
+    return bare, F.unhex(F.sha2(bare, 256))
+
+
+class DigestClash(ArithmeticError):
+    """Different texts with one digest."""
+
+
+def compare_bytes(texts: DataFrame, found: DataFrame) -> None:
+    """Raise :class:`DigestClash` unless all texts in each of the exact buckets ``found`` (digest) have the same bytes.
+
+    Only the least and the greatest text of a bucket are kept, already within each task.
+    """
+    bare, digest = _digest(F.col("text"))
+    own = skew_join(texts.select(digest.alias("digest"), bare.alias("bare")), found.select("digest").distinct(), "digest", "left_semi")
+    unequal = own.groupBy("digest").agg(F.min("bare").alias("least"), F.max("bare").alias("greatest")).where("least != greatest")
+    if not unequal.isEmpty():
+        raise DigestClash("different texts share a SHA-256 digest")
 
 
 def _verdicts(rows: DataFrame, deliveries: int) -> DataFrame:
-    """Per row of ``(row, doc_id, text)``: digest, and its group's first row and size."""
-    text = F.coalesce("text", F.lit(""))
-    bare = F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")
-    prints = stored(rows.select("row", "doc_id", F.char_length(text).alias("chars"),
-                                F.unhex(F.sha2(bare, 256)).alias("digest"), F.octet_length(bare).alias("bytes")), "digests")
+    """``rows`` (doc_id, text and others) without text, plus digest, and its group's first row and size."""
+    bare, digest = _digest(F.col("text"))
+    prints = stored(rows.select(*[c for c in rows.columns if c != "text"], F.monotonically_increasing_id().alias("row"),
+                                F.char_length(F.coalesce("text", F.lit(""))).alias("chars"), digest.alias("digest")), "digests")
     # The least of these is the row that stays: longest text, then smallest id (null last).
     rank = F.struct((-F.col("chars")).alias("chars"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
-    batches = [prints.where(F.pmod("row", F.lit(deliveries)) == i).groupBy("digest", "bytes")
-                     .agg(F.min(rank).alias("first"), F.count("*").alias("size")) for i in range(deliveries)]
-    groups = reduce(_merge, batches[1:], stored(batches[0], "snapshot"))
-    return skew_join(prints, groups.select("digest", "first", "size"), "digest")
+    snapshots: list[Snapshot] = []
+    known: list[DataFrame] = []
+    for i in range(deliveries):
+        fresh = stored(prints.where(F.pmod("row", F.lit(deliveries)) == i).groupBy("digest")
+                             .agg(F.min(rank).alias("first"), F.count("*").alias("size")), "delivery")
+        for snapshot in snapshots:
+            screened = stored(screen(fresh, snapshot.filters, snapshot.buckets), "screened")
+            reported = screened.where("seen").drop("seen")
+            again = stored(skew_join(reported, snapshot.groups.select("digest"), "digest", "left_semi"), "known")
+            known.append(again)
+            fresh = screened.where(~F.col("seen")).drop("seen").unionByName(skew_join(reported, again.select("digest"), "digest", "left_anti"))
+        snapshots.append(take_snapshot(fresh))
+    if known:
+        compare_bytes(rows.select("text"), reduce(DataFrame.unionByName, known))
+    groups = reduce(DataFrame.unionByName, [s.groups for s in snapshots] + known).groupBy("digest").agg(
+        F.min("first").alias("first"), F.sum("size").alias("size"))
+    return skew_join(prints, groups, "digest")
 
 
 def exact_duplicates(docs: DataFrame, deliveries: int = 2, id_column: str = "doc_id",
@@ -91,8 +131,7 @@ def exact_duplicates(docs: DataFrame, deliveries: int = 2, id_column: str = "doc
     in hexadecimal. ``deliveries`` is the number of parts that the table is taken in. An empty
     table gives an empty result; other columns are not read.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"),
-                       F.col(text_column).alias("text"))
+    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     return _verdicts(rows, deliveries).select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), F.col("size").alias("group_size"),
         (F.col("row") == F.col("first.row")).alias("stays"), F.lower(F.hex("digest")).alias("text_sha256"))
@@ -107,7 +146,6 @@ def run_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame, deliveries: int = 2, id_column: str = "doc_id",
                           text_column: str = "text") -> DataFrame:
     """``docs`` with one row left of every group of equal texts."""
-    table = numbered(docs, "documents")
-    rows = table.select("row", F.col("doc")[id_column].alias("doc_id"), F.col("doc")[text_column].alias("text"))
-    stay = _verdicts(rows, deliveries).where(F.col("row") == F.col("first.row")).select("row")
-    return skew_join(table, stay, "row", "left_semi").select("doc.*")
+    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), mark(docs).alias("mark"))
+    stays = (F.col("row") == F.col("first.row")).cast("long")
+    return repeated(docs, _verdicts(rows, deliveries).select("mark", stays.alias("copies")))

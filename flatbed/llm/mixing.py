@@ -1,24 +1,27 @@
 """Mixing sources to target weights by systematic sampling.
 
 A source's documents are put in order of size, each with the copies it should give on average.
-These add up along the order; from a random offset on, a document is emitted once for each
-whole number that its step crosses. So every document gets its expected copies rounded down or
-up, and documents of any size are taken in proportion.
+These add up along the order, and a document is emitted once for each boundary that its step
+crosses. There is one boundary in every whole number, all set by one random offset of the source. So
+every document gets its expected copies rounded down or up, and documents of any size are taken in
+proportion.
+
+Two things keep the words near their target. In every other whole number the boundary is mirrored: where
+one takes a document larger than its neighbours, the next takes a smaller one. And documents above
+the source's average size go first: the others' expected copies make up for what those took too much or too little.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flatbed.llm.storage import dense_numbers, numbered, stored
+from flatbed.llm.storage import dense_numbers, mark, repeated, stored
 from flatbed.sources.parquet import read_table
 from flatbed.operators.skew import skew_join
 
-#: Offsets tried for each source.
-OFFSETS = 8
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -45,27 +48,32 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
                   .select("source", "source_size", "target"))
 
 
+def boundaries_before(place: Column, offset: Column) -> Column:
+    """How many boundaries lie before ``place``: one in every whole number, at ``offset`` or, in odd ones, its mirror image."""
+    whole = F.floor(place)
+    here = F.when(whole % 2 == 0, offset).otherwise(1 - offset)
+    return whole + F.when(place - whole > here, 1).otherwise(0)
+
+
 def _copies(rows: DataFrame, weights: Sequence[float], most: float, seed: int) -> DataFrame:
-    """``(row, doc_id, source, size)`` plus source_size, target and copies."""
-    measured = stored(rows.select("row", "doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD))
-                                  .cast("long").alias("size")), "sizes")
-    targets = source_targets(measured.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
-    targets = stored(targets.select(F.struct("source").alias("key"), "source_size", "target"), "targets")
+    """``rows`` (doc_id, text, source and others) without text, plus size, source_size, target and copies."""
+    measured = stored(rows.withColumn("size", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")).drop("text"), "sizes")
+    totals = stored(measured.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("average")), "totals")
+    targets = source_targets(totals.drop("average"), weights, most).select(F.struct("source").alias("key"), "target")
+    targets = stored(skew_join(totals.withColumn("key", F.struct("source")).drop("source"), targets, "key"), "targets")
+    sized = skew_join(measured.withColumn("key", F.struct("source")), targets, "key").withColumn("large", F.col("size") > F.col("average"))
     # Ties go by a hash of the id, so that reruns agree whatever the partitions.
-    ordered = measured.orderBy("source", "size", F.xxhash64("doc_id"), "doc_id").select(
-        F.struct("source").alias("key"), "*", F.monotonically_increasing_id().alias("place"))
-    step = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
-    ranked = stored(skew_join(dense_numbers(stored(ordered, "ordered"), "key", "place", "rank"), targets, "key")
-                    .withColumn("step", step), "ranked")
-    # Of a few random offsets each source takes the one whose words come nearest to its target.
-    first = F.pmod(F.xxhash64(F.lit(seed), "key.source"), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    offsets = [F.pmod(first + i / OFFSETS, F.lit(1.0)) for i in range(OFFSETS)]
-    copies = lambda offset: F.floor((F.col("rank") + 1) * F.col("step") + offset) - F.floor(F.col("rank") * F.col("step") + offset)
-    misses = ranked.groupBy("key").agg(*[F.abs(F.sum(F.col("size") * copies(o)) - F.first("target")).alias(f"miss{i}")
-                                         for i, o in enumerate(offsets)])
-    best = misses.select("key", F.array_min(F.array(*[F.struct(F.col(f"miss{i}").alias("miss"), o.alias("offset"))
-                                                      for i, o in enumerate(offsets)]))["offset"].alias("offset"))
-    return skew_join(ranked, best, "key").withColumn("copies", copies(F.col("offset")))
+    ordered = sized.orderBy("source", "large", "size", F.xxhash64("doc_id"), "doc_id").select(
+        F.struct("key", "large").alias("part"), "*", F.monotonically_increasing_id().alias("place"))
+    ranked = stored(dense_numbers(stored(ordered, "ordered"), "part", "place", "rank"), "ranked")
+
+    offset = F.pmod(F.xxhash64(F.lit(seed), "key.source"), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    copies = lambda step: boundaries_before((F.col("rank") + 1) * step, offset) - boundaries_before(F.col("rank") * step, offset)
+    even = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
+    taken = ranked.where("large").groupBy("key").agg(F.sum(F.col("size") * copies(even)).alias("taken"), F.sum("size").alias("large_size"))
+    left = (F.col("target") - F.coalesce("taken", F.lit(0))) / (F.col("source_size") - F.coalesce("large_size", F.lit(0)))
+    rest = F.when(F.col("source_size") > F.coalesce("large_size", F.lit(0)), F.greatest(F.lit(0.0), F.least(left, F.lit(float(most))))).otherwise(even)
+    return skew_join(ranked, taken, "key", "left").withColumn("copies", copies(F.when(F.col("large"), even).otherwise(rest)))
 
 
 def mixture(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float = 3.0, seed: int = 0,
@@ -77,8 +85,7 @@ def mixture(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float =
     sums to nearly that. A null source is a source of its own, a source without words keeps each
     row once. Null or repeated ids are rows like others. An empty table gives an empty result.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"),
-                       F.col(text_column).alias("text"), F.col(source_column).alias("source"))
+    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), F.col(source_column).alias("source"))
     return _copies(rows, weights, most, seed).select("doc_id", "size", "source_size", "target", "copies")
 
 
@@ -91,8 +98,5 @@ def run_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float = 3.0, seed: int = 0,
                 id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
     """``docs`` with every row repeated, or left out, as the mixture asks."""
-    table = numbered(docs, "documents")
-    rows = table.select("row", F.col("doc")[id_column].alias("doc_id"), F.col("doc")[text_column].alias("text"),
-                        F.col("doc")[source_column].alias("source"))
-    taken = _copies(rows, weights, most, seed).where("copies > 0").select("row", "copies")
-    return skew_join(table, taken, "row").select("doc", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("doc.*")
+    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), F.col(source_column).alias("source"), mark(docs).alias("mark"))
+    return repeated(docs, _copies(rows, weights, most, seed).select("mark", "copies"))

@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flatbed.llm.storage import dense_numbers, stored
+from flatbed.llm.storage import stored
 from flatbed.llm.tokens import byte_bpe
 from flatbed.sources.parquet import read_table
 
@@ -32,15 +33,15 @@ def lengths(n: int, longest: int) -> list[int]:
 
 
 def _cut(folder: str, longest: int, with_ids: bool):
-    """For ``mapInArrow``: the pieces of every text."""
+    """For ``mapInArrow``: the pieces of every text, those of equal length numbered within the task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(folder)
+        encode, numbers = byte_bpe(folder), Counter()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                yield piece_batch(encode, batch.slice(at, 500))
+                yield piece_batch(encode, numbers, batch.slice(at, 500))
 
-    def piece_batch(encode, batch: pa.RecordBatch) -> pa.RecordBatch:
-        owner, start, length, check, total, ids = [], [], [], [], [], []
+    def piece_batch(encode, numbers: Counter, batch: pa.RecordBatch) -> pa.RecordBatch:
+        owner, start, length, check, total, number, ids = [], [], [], [], [], [], []
         for i, text in enumerate(batch.column("text")):
             own = np.array([*encode(text.as_py() or ""), END], "<i4")
             data, at, n = memoryview(own.tobytes()), 0, len(own)
@@ -50,11 +51,13 @@ def _cut(folder: str, longest: int, with_ids: bool):
                 length.append(size)
                 check.append(zlib.crc32(data[4 * at:4 * (at + size)]))
                 total.append(n)
+                number.append(numbers[size])
+                numbers[size] += 1
                 at += size
             if with_ids:
                 ids.append(own)
-        out = [batch.column("doc_id").take(pa.array(owner, pa.int64())), *(pa.array(x, pa.int64()) for x in (start, length, check, total))]
-        names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+        out = [batch.column("doc_id").take(pa.array(owner, pa.int64())), *(pa.array(x, pa.int64()) for x in (start, length, check, total, number))]
+        names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "number"]
         if with_ids:
             bounds = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
             out.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids))))
@@ -78,14 +81,19 @@ def pack(docs: DataFrame, longest: int = 2048, with_ids: bool = True, tokenizers
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
+    schema = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, number long" + ", ids array<int>" * with_ids
     pieces = rows.mapInArrow(_cut(folder, longest, with_ids), schema)
-    pieces = stored(pieces.withColumn("place", F.monotonically_increasing_id()), "pieces")
-    sizes = sorted((r["length"], r["count"]) for r in pieces.groupBy("length").count().collect())
-    starts = {length: sum(n for shorter, n in sizes if shorter < length) for length, _ in sizes}
-    first = F.coalesce(*[F.when(F.col("length") == k, F.lit(v)) for k, v in starts.items()], F.lit(0)).cast("long")
-    return (dense_numbers(pieces, "length", "place", "number").withColumn("sequence_id", first + F.col("number"))
-            .withColumn("offset", F.lit(0).cast("long")).drop("place", "number"))
+    pieces = stored(pieces.withColumn("task", F.spark_partition_id()), "pieces")
+    # Sequences are numbered by length, then task: each task's numbers move on by those before it.
+    counts = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
+    sizes = sorted((r["length"], r["n"]) for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect())
+    shorter = {length: sum(n for other, n in sizes if other < length) for length, _ in sizes}
+    first = F.coalesce(*[F.when(F.col("length") == k, F.lit(v)) for k, v in shorter.items()], F.lit(0)).cast("long")
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("length", "task", (first + F.coalesce(F.sum("n").over(earlier), F.lit(0))).alias("first"))
+    # One row for each task and length, a dozen a task, whatever the size of the texts.
+    return (pieces.join(F.broadcast(starts), ["length", "task"]).withColumn("sequence_id", F.col("first") + F.col("number"))
+            .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", *["ids"] * with_ids, "sequence_id", F.lit(0).cast("long").alias("offset")))
 
 
 def run_pack(spark: SparkSession, tables_dir: str) -> DataFrame:

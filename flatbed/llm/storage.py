@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatbed.operators.skew import skew_join
@@ -30,6 +30,27 @@ def numbered(docs: DataFrame, label: str) -> DataFrame:
 
 
 
+def mark(docs: DataFrame) -> Column:
+    """128 bits that equal rows of ``docs`` share, over all columns. It takes no column of type map."""
+    values = [F.col(f"`{c}`") for c in docs.columns]
+    nulls = F.array(*[v.isNull() for v in values])
+    return F.struct(F.xxhash64(*values, nulls).alias("a"), F.xxhash64(F.lit(1), nulls, *values).alias("b"))
+
+
+def repeated(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """``docs`` with every row left out or repeated as ``copies`` says: one row of (mark, copies) for each of its rows.
+
+    Rows are known by their :func:`mark`, so no numbered copy of the table is written. Equal rows can't be
+    told apart and needn't be: one of them stands for all their copies.
+    """
+    known = stored(copies.groupBy("mark").agg(F.count("*").alias("rows"), F.sum("copies").alias("copies")).where("copies > 0"), "copies")
+    equal = stored(known.where("rows > 1"), "equal")
+    marked = docs.select(F.struct("*").alias("doc"), mark(docs).alias("mark"))
+    single = skew_join(marked, known.where("rows = 1").drop("rows"), "mark").select("doc", "copies")
+    several = skew_join(marked, equal.drop("rows"), "mark").groupBy("mark").agg(F.first("doc").alias("doc"), F.first("copies").alias("copies"))
+    both = single.unionByName(several.drop("mark"))
+    return both.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("doc.*")
+
 
 def dense_numbers(table: DataFrame, group: str, place: str, name: str) -> DataFrame:
     """``table`` plus ``name``: numbers from 0 without gaps within each ``group``, in order of ``place``.

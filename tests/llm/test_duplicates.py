@@ -8,8 +8,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from flatbed.llm import exact_duplicates as exact_duplicates_module
 from flatbed.llm import fuse
-from flatbed.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
+from flatbed.llm.exact_duplicates import DigestClash, compare_bytes, drop_exact_duplicates, exact_duplicates
 from flatbed.llm.near_duplicates import drop_near_duplicates, near_duplicates
 
 SCHEMA = "doc_id long, text string, row long, shape string"
@@ -76,6 +79,17 @@ def test_exact_duplicates(spark):
     assert kept.columns == docs.columns and kept.count() == len(groups)
 
 
+def test_bytes_are_compared_in_exact_buckets(spark):
+    texts = spark.createDataFrame([("a b",), ("ab",), ("c",), (None,)], "text string")
+    digest = lambda text: hashlib.sha256(text.encode()).digest()
+    compare_bytes(texts, spark.createDataFrame([(digest("ab"),), (digest(""),)], "digest binary"))
+    # No two texts with one digest are known, so a cut-off digest stands for it.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(exact_duplicates_module, "_digest", lambda text: (F.coalesce(text, F.lit("")), F.lit(b"same")))
+        with pytest.raises(DigestClash):
+            compare_bytes(texts, spark.createDataFrame([(b"same",)], "digest binary"))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(docs).count() == exact_duplicates(docs).count() == 0

@@ -62,6 +62,34 @@ def test_mixture_meets_its_targets(spark):
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in found)
 
 
+def test_copies_follow_the_prefix_sums(spark):
+    """Without large documents the copies are those of a plain loop over the boundaries."""
+    rows = [(i, "w " * 4, "ab"[i % 3 > 0], "x") for i in range(400)]
+    found = defaultdict(list)
+    for r in mixture(spark.createDataFrame(rows, SCHEMA), (1, 1)).collect():
+        found[r.source_size].append(r)
+    for size, own in found.items():
+        step = own[0].target / size
+        for offset in np.linspace(0, 1, 4001):
+            boundaries = [k + (offset if k % 2 == 0 else 1 - offset) for k in range(int(step * len(own)) + 2)]
+            copies = [sum(i * step < b < (i + 1) * step for b in boundaries) for i in range(len(own))]
+            if Counter(copies) == Counter(r.copies for r in own):
+                break
+        else:
+            raise AssertionError("no single offset gives these copies")
+        assert abs(sum(r.copies for r in own) - step * len(own)) < 1
+
+
+def test_sources_with_large_documents_meet_their_targets(spark):
+    rows = [(100 * s + i, "w " * (205 if i % 30 == 0 else 5), chr(97 + s), "x") for s in range(9) for i in range(90)]
+    taken, target = Counter(), {}
+    for r in mixture(spark.createDataFrame(rows, SCHEMA), range(1, 10)).collect():
+        source = chr(97 + r.doc_id // 100)
+        taken[source] += r.size * r.copies
+        target[source] = r.target
+    assert all(abs(taken[s] / target[s] - 1) < 0.03 for s in target)
+
+
 def test_pieces_round_trip(spark):
     found = pack(spark.createDataFrame(ODD, SCHEMA), longest=64).collect()
     vocabulary = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
