@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 AMOUNT_TYPE = "decimal(38,6)"
 
 # Optional '-', optional '$', digits (plain, or grouped by ',' in threes), optional '.' and up to six digits that count.
-_AMOUNT = r"^(-?)\$?((?:\d{1,3}(?:,\d{3})+|\d+)(?:\.\d{1,6}0*)?)$"
+_AMOUNT = r"^(-?)\$?((?:\d{1,3}(?:,\d{3})+|\d+)(?:\.\d{1,6}0*)?)\z"
 
 
 def trim_space(c: Column) -> Column:

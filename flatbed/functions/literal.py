@@ -78,21 +78,29 @@ def literal_to_json(c: Column | str) -> Column:
     return F.get_json_object(prepare_literal(c), "$")
 
 
+def _whole_cell(c: Column | str, kind: str) -> Column:
+    """Literal text read as ``kind``; NULL if it is anything else, or if more text follows.
+
+    Spark stops reading at the end of the value. A mark after the cell tells whether it got there. The parsed
+    value is used twice, so it is handed to a function that gets it once.
+    """
+    text = F.concat(F.lit('{"cell": '), prepare_literal(c), F.lit(', "the cell ends here": "x"}'))
+    parsed = F.from_json(text, f"cell {kind}, `the cell ends here` string", JSON_OPTIONS)
+    return F.get(F.transform(F.array(parsed), lambda p: F.when(p["the cell ends here"] == "x", p["cell"])), 0)
+
+
 def parse_literal_record(c: Column | str) -> Column:
     """Literal record text as ``map<string,string>`` in written key order.
 
     Nested records come back as compact JSON text, ready for :func:`parse_json_record`.
-    NULL for NULL, empty, cut-off or otherwise unparseable text, also if more text follows the record:
-    it is read as the only element of a list, which makes Spark read to the end.
+    NULL for NULL, empty, cut-off or otherwise unparseable text, also if more text follows the record.
     """
-    records = F.from_json(F.concat(F.lit("["), prepare_literal(c), F.lit("]")), RECORD_LIST_TYPE, JSON_OPTIONS)
-    return F.when(F.size(records) == 1, F.get(records, 0))
+    return _whole_cell(c, RECORD_TYPE)
 
 
 def parse_literal_list(c: Column | str) -> Column:
-    """Literal list-of-records text as ``array<map<string,string>>``; NULL when malformed."""
-    whole = F.concat(F.lit('{"list": '), prepare_literal(c), F.lit("}"))
-    return F.from_json(whole, f"map<string,{RECORD_LIST_TYPE}>", JSON_OPTIONS)["list"]
+    """Literal list-of-records text as ``array<map<string,string>>``; NULL when malformed or followed by more text."""
+    return _whole_cell(c, RECORD_LIST_TYPE)
 
 
 def parse_json_record(c: Column | str) -> Column:
@@ -106,17 +114,18 @@ def first_value_by_key(record: Column, key_pattern: str) -> Column:
     return F.get(F.map_values(matching), 0)
 
 
-def unwrap_record(record: Column, key: str) -> tuple[Column, Column]:
-    """Split an envelope ``{key: {...}}`` from a plain record.
+def unwrap_record(record: Column, key: str, text: Column | str) -> tuple[Column, Column]:
+    """Split an envelope ``{key: {...}}`` from a plain record; ``text`` is the cell that ``record`` was parsed from.
 
     Returns ``(wrapped, inner)``: ``wrapped`` is true when ``key`` is the record's only key and
     its value is a record, false for any other record, NULL for a NULL record. ``inner`` is the
-    wrapped record, or the record itself.
+    wrapped record, or the record itself. A quoted value is text, whatever it looks like.
     """
-    nested = parse_json_record(record[key])
-    is_envelope = (F.size(record) == 1) & F.map_contains_key(record, key) & nested.isNotNull()
+    quoted = "\\Q" + key + "\\E"
+    unquoted = _col(text).rlike(rf"""^\s*\{{\s*(?:'{quoted}'|"{quoted}")\s*:\s*\{{""")
+    is_envelope = (F.size(record) == 1) & F.map_contains_key(record, key) & unquoted
     wrapped = F.when(record.isNotNull(), is_envelope)
-    inner = F.when(is_envelope, nested).otherwise(record)
+    inner = F.when(is_envelope, parse_json_record(record[key])).otherwise(record)
     return wrapped, inner
 
 

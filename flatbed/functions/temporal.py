@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Four-digit year, month and day joined by any single non-digit, optional spaces or a 'T',
 # then HH:mm:ss with an optional 1-6 digit fraction; optional spaces around the whole text.
-_LOOSE_DATETIME = r"^ *(\d{4})\D(\d{2})\D(\d{2})(?: *|T)(\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?) *$"
-_CANONICAL_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)$"
+_LOOSE_DATETIME = r"^ *(\d{4})\D(\d{2})\D(\d{2})(?: *|T)(\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?) *\z"
+_CANONICAL_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)\z"
 
 
 def repair_datetime(c: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from flatbed.functions import literal as L
 
 # A transaction date key: 'transaction' then only letters, spaces or underscores, any case.
-DATE_KEY_PATTERN = r"(?i)^transaction[a-z_ ]*$"
+DATE_KEY_PATTERN = r"(?i)^transaction[a-z_ ]*\z"
 PARTY_FIELDS = ("t", "from", "to")
 
 
@@ -43,7 +43,7 @@ def parse_record(df: DataFrame, col: str, schema: StructType, wrapper: str | Non
     """
     record = L.parse_literal_record(col)
     if wrapper:
-        record = L.unwrap_record(record, wrapper)[1]
+        record = L.unwrap_record(record, wrapper, col)[1]
     if renames:
         record = L.rename_record_keys(record, renames)
     return df.withColumn(name or col, record_fields(record, schema))
@@ -56,7 +56,7 @@ def unwrap_envelope(df: DataFrame, col: str, key: str) -> DataFrame:
     inner record sorted by code point.
     """
     record = L.parse_literal_record(col)
-    wrapped, inner = L.unwrap_record(record, key)
+    wrapped, inner = L.unwrap_record(record, key, col)
     return df.withColumns({"wrapped": wrapped, "inner_keys": F.array_sort(F.map_keys(inner))})
 
 
@@ -65,7 +65,7 @@ def rename_keys(df: DataFrame, col: str, mapping: Mapping[str, str], wrapper: st
     """Parse literal record text and rename exact keys; the value under a target key wins."""
     record = L.parse_literal_record(col)
     if wrapper:
-        record = L.unwrap_record(record, wrapper)[1]
+        record = L.unwrap_record(record, wrapper, col)[1]
     return df.withColumn(name, L.rename_record_keys(record, mapping))
 
 

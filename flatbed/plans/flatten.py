@@ -38,21 +38,30 @@ def spread(df: DataFrame, cores: int, per_core: int = 2) -> DataFrame:
 def address_record(address: Column) -> Column:
     """The address cell as a record, envelope removed: ``map<string,string>`` or NULL."""
     record = L.parse_literal_record(F.nullif(address, F.lit("")))
-    return L.unwrap_record(record, ADDRESS_ENVELOPE)[1]
+    return L.unwrap_record(record, ADDRESS_ENVELOPE, address)[1]
 
 
 def address_columns(address: Column) -> dict[str, Column]:
     """street, city, post_code and country of an address cell; all NULL when it does not parse."""
-    rec = address_record(address)
+    return address_fields(address_record(address))
+
+
+def address_fields(rec: Column) -> dict[str, Column]:
+    """The address table's columns (bar runtime_id) read from one parsed record."""
     primary, alternate = POST_CODE_KEYS
     post_code = F.when(F.map_contains_key(rec, primary), rec[primary]).otherwise(rec[alternate])
     return {"street": rec["street"], "city": rec["city"], "post_code": post_code, "country": rec["country"]}
 
 
 def flatten_addresses(bronze: DataFrame, key: str = "runtime_id", col: str = "address") -> DataFrame:
-    """One address row per bronze row, linked by ``key``."""
-    cols = address_columns(F.col(col))
-    return bronze.select(key, *[c.alias(n) for n, c in cols.items()])
+    """One address row per bronze row, linked by ``key``.
+
+    The record passes through a one-row generator, so that it is parsed once for all its fields.
+    """
+    records = bronze.select(key, F.explode(F.array(L.parse_literal_record(F.nullif(F.col(col), F.lit("")))))
+                                  .alias("_record"), F.col(col).alias("_text"))
+    inner = records.select(key, F.explode(F.array(L.unwrap_record(F.col("_record"), ADDRESS_ENVELOPE, "_text")[1])).alias("_inner"))
+    return inner.select(key, *[c.alias(n) for n, c in address_fields(F.col("_inner")).items()])
 
 
 def transaction_elements(bronze: DataFrame, keep: Sequence[str] = ("runtime_id",),

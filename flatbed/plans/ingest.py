@@ -81,13 +81,7 @@ def run_rename_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_csv_files(spark: SparkSession, path: str, run_id: str | None = None, key: str | None = None) -> DataFrame:
     """Bronze rows from export CSV files on storage (one file per delivery, header row first).
 
-    The same result as the line-table ingest: names trimmed, lower-cased and spaced with
-    underscores, the first creation-time column renamed, cells typed (integers with
-    ``try_cast``, timestamps as UTC wall time) and a ``runtime_id`` added. Cells are read as
-    text first, so no inference pass runs over the files.
+    The same result as the line-table ingest. Every file's own header is checked: one with other
+    columns, or the same in another order, stops the job before any row is read.
     """
-    from flatbed.sources.csv import csv_scan
-    raw = csv_scan(spark, path, inferSchema="false")
-    named = rename_columns(normalize_headers(raw), X.EXPORT_RENAMES)
-    typed = X.apply_types(named, X.EXPORT_TYPES | {"account_created_at": "timestamp"})
-    return with_row_id(typed, "runtime_id", run_id, key)
+    return ingest_raw_export(X.folder_lines(spark, path), run_id=run_id, key=key)

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatbed.functions.csvtext import CSV_OPTIONS, cell_count, ends_in_open_quote, normalize_name, split_cells
 from flatbed.functions.temporal import parse_utc_timestamp
+from flatbed.session import scratch_path
 
 # The export header, normalised (trimmed, lower-cased, spaces to underscores), in file order.
 EXPORT_HEADER = ("client_key", "names", "mail", "address", "account_created_at", "transactions",
@@ -27,6 +28,24 @@ EXPORT_TYPES = {"client_key": "bigint", "account_created_at4": "timestamp",
 EXPORT_RENAMES = {"account_created_at4": "account_created_at"}
 
 
+def folder_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV files below ``path`` as a line table: ``(file_id, line_no, line)``, with the file's name as its id.
+
+    Large files are read in splits by several tasks. Lines are numbered within their split, and each split moves on
+    by the lines before it. The lines are stored once, so the numbers stay what they are.
+    """
+    raw = spark.read.text(path).select(F.col("_metadata.file_name").alias("file_id"), F.col("_metadata.file_block_start").alias("start"),
+                                       F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    stage = scratch_path(spark, "lines")
+    raw.write.parquet(stage)
+    kept = spark.read.parquet(stage)
+    earlier = Window.partitionBy("file_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = kept.groupBy("file_id", "start").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).select(
+        "file_id", "start", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    # One row for each split of a file (about 128 MB).
+    return kept.join(F.broadcast(splits), ["file_id", "start"]).select("file_id", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Data lines only (line_no 1 and up)."""
     return lines.where(F.col("line_no") >= 1)

@@ -115,9 +115,9 @@ def parse_literal(text):
         return None
 
 
-DATE_KEY = re.compile(r"(?i)^transaction[a-z_ ]*$")
-LOOSE = re.compile(r"^ *(\d{4})\D(\d{2})\D(\d{2})(?: *|T)(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))? *$")
-AMOUNT = re.compile(r"^(-?)\$?((?:\d{1,3}(?:,\d{3})+|\d+)(?:\.\d+)?)$")
+DATE_KEY = re.compile(r"(?i)^transaction[a-z_ ]*\Z")
+LOOSE = re.compile(r"^ *(\d{4})\D(\d{2})\D(\d{2})(?: *|T)(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))? *\Z")
+AMOUNT = re.compile(r"^(-?)\$?((?:\d{1,3}(?:,\d{3})+|\d+)(?:\.\d+)?)\Z")
 
 
 def loose_timestamp(text):

@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from flatbed.functions import literal as L
+from flatbed.operators.records import DATE_KEY_PATTERN
 from flatbed.functions.temporal import parse_utc_timestamp, repair_datetime
 from flatbed.functions.amounts import amount_value
 from flatbed.plans.flatten import address_columns
@@ -144,8 +145,25 @@ def test_repeated_key_keeps_last_value(spark):
 def test_whole_cell_is_read(spark):
     # Made-up cells with text after the value, a raw tab inside one, and a doubled bracket.
     cells = ["{'a': 'x'}", "{'a': 'x\ty'}", "{'a': 'x'} z", "{'a': 'x'}}", "{'a': 'x'}, {'a': 'y'}", "junk", "", None]
-    rows = spark.createDataFrame([(c, None if c is None else f"[{c}]") for c in cells] + [("{}", "[{'a': 'x'}]]"), ("{}", "[{'a': 'x'}] z")],
+    rows = spark.createDataFrame([(c, None if c is None else f"[{c}]") for c in cells] + [("{}", "[{'a': 'x'}]]"), ("{}", "[{'a': 'x'}] z"), ("{}} x", "[{'a': '$1'}]} x"), ("{}]", "[] ,")],
                                  "record string, list string")
     got = rows.select(L.parse_literal_record("record").alias("r"), L.parse_literal_list("list").alias("l")).collect()
-    assert [g.r for g in got] == [{"a": "x"}, {"a": "x\ty"}, None, None, None, None, None, None, {}, {}]
-    assert [g.l for g in got] == [[{"a": "x"}], [{"a": "x\ty"}], None, None, [{"a": "x"}, {"a": "y"}], None, [], None, None, None]
+    assert [g.r for g in got] == [{"a": "x"}, {"a": "x\ty"}, None, None, None, None, None, None, {}, {}, None, None]
+    assert [g.l for g in got] == [[{"a": "x"}], [{"a": "x\ty"}], None, None, [{"a": "x"}, {"a": "y"}], None, [], None, None, None, None, None]
+
+
+def test_quoted_records_are_text(spark):
+    # Made-up cells: an envelope, text that looks like one, and a key beside it.
+    cells = ["{'address': {'street': 'x'}}", """{'address': '{"street": "x"}'}""", """ { "address" : {"street": "y"}}""", "{'address': {}, 'b': 'c'}"]
+    rows = spark.createDataFrame([(c,) for c in cells], "cell string")
+    wrapped, inner = L.unwrap_record(L.parse_literal_record("cell"), "address", "cell")
+    got = [(r.w, r.i.get("street")) for r in rows.select(wrapped.alias("w"), inner.alias("i")).collect()]
+    assert got == [(True, "x"), (False, None), (True, "y"), (False, None)]
+
+
+def test_a_final_line_break_is_not_ignored(spark):
+    from flatbed.functions.temporal import parse_loose_timestamp, repair_datetime
+    rows = spark.createDataFrame([("2024/01/02 03:04:05\n",), ("2024/01/02 03:04:05",)], "t string")
+    got = rows.select(repair_datetime(F.col("t")), parse_loose_timestamp(F.col("t")).isNull(),
+                      L.first_value_by_key(L.parse_literal_record(F.lit("{'transaction_date\\n': 'x'}")), DATE_KEY_PATTERN)).collect()
+    assert [tuple(r) for r in got] == [("2024/01/02 03:04:05\n", True, None), ("2024-01-02 03:04:05", False, None)]
