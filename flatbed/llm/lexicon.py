@@ -44,8 +44,8 @@ def patterns(folded: str) -> set[str]:
     return found
 
 
-def choose(counts: Iterable[tuple[str, int, int]], n_bad: int, n_good: int, min_weight: float = 1.0,
-           size: int = 5000) -> dict[str, float]:
+def choose(counts: Iterable[tuple[str, int, int]], n_bad: int, n_good: int,
+           min_weight: float = 1.0) -> dict[str, float]:
     """Weights of the patterns that set the bad texts apart, and exceptions to them with weight 0.
 
     ``counts`` holds (pattern, bad texts with it, good texts with it). The weight is the log ratio
@@ -68,8 +68,7 @@ def choose(counts: Iterable[tuple[str, int, int]], n_bad: int, n_good: int, min_
             chosen[p] = weight[p]
         elif weight[p] <= 0 < chosen[stem]:
             chosen[p] = 0.0
-    strongest = sorted(chosen, key=lambda x: (-chosen[x], x))[:size]
-    return {p: chosen[p] for p in sorted(strongest)}
+    return {p: chosen[p] for p in sorted(chosen)}
 
 
 class Matcher:

@@ -77,11 +77,13 @@ def _fit_line(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
     return float(beta[0]), float(beta[1])
 
 
-def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, exceptions: Sequence[str] = EXCEPTIONS) -> Toxicity:
+def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, exceptions: Sequence[str] = EXCEPTIONS,
+          common: float = 0.01) -> Toxicity:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic: 0 or 1).
 
     A hash of the ids picks about ``sample`` labelled documents of each class, or all if there are
-    fewer. Without any toxic document nothing is ever found toxic.
+    fewer. A pattern is learned from if it is in three texts and in a share of ``common`` of either class of the
+    sample: rarer ones could hardly change a verdict, and this bounds what is collected. Without any toxic document nothing is ever found toxic.
     """
     marked = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
         F.max("toxic").cast("int").alias("toxic"))
@@ -96,7 +98,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, exceptions:
         return Toxicity({}, -10.0, 0.0)
     counts = (texts.mapInArrow(_count_patterns, "pattern string, bad long, good long").groupBy("pattern")
                    .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-                   .where((F.col("bad") >= max(3, 0.01 * bad)) | (F.col("good") >= max(3, 0.01 * good))))
+                   .where((F.col("bad") >= max(3, common * bad)) | (F.col("good") >= max(3, common * good))))
     lexicon = choose(((r["pattern"], r["bad"], r["good"]) for r in counts.toLocalIterator()), bad, good, min_weight=2.0)
     lexicon |= {fold(phrase): 0.0 for phrase in exceptions}
     matcher = Matcher(lexicon)

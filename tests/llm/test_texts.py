@@ -14,7 +14,7 @@ import sentencepiece
 
 from flatbed.llm import textblocks, warc
 from flatbed.llm.importance import resample
-from flatbed.llm.lexicon import Matcher, fold
+from flatbed.llm.lexicon import Matcher, choose, fold
 from flatbed.llm.quality_rules import quality
 from flatbed.llm.toxicity import drop_toxic, learn
 from flatbed.llm.wordpiece import PieceCounter, token_counts
@@ -95,6 +95,15 @@ def test_toxic_words_are_learned_even_in_disguise(spark):
     assert drop_toxic(docs.limit(0), model).count() == 0
 
 
+def test_large_lexicons_keep_their_exceptions():
+    # Made-up stems that only bad texts have, each with one longer word that good texts use.
+    stems = [f" {a}{b}{c}x" for a in "bcdfghjklmnpqrstvw" for b in "aeiou" for c in "abcdefghijklmnopqrstuvwxyzäöüßéèêñçáíóúàâîôûœæøåëïÿþðłşğıč"]
+    counts = [(s, 500, 1) for s in stems] + [(s + "yz", 0, 400) for s in stems]
+    lexicon = choose(counts, 1000, 1000)
+    assert len(stems) > 4_500 and len(lexicon) == 2 * len(stems)
+    assert all(lexicon[s] > 1 and lexicon[s + "yz"] == 0 for s in stems)
+
+
 def test_neighbouring_entries_all_count():
     matcher = Matcher({" trash can ": 0.0, " scum": 2.0, " oaf ": 1.0, " trash": 4.0})
     for text, total in (("the trash can scum", 2), ("oaf oaf, scummy", 4), ("trash can trash can", 0), ("trash cans", 4), ("scum", 2)):
