@@ -29,17 +29,14 @@ def schema_differences(actual: StructType, expected: StructType) -> list[str]:
 
     Names are case-sensitive; order, nullability and metadata are ignored.
     """
-    have = {f.name: f.dataType.simpleString() for f in actual.fields}
-    want = {f.name: f.dataType.simpleString() for f in expected.fields}
-    out = []
-    for name in sorted(set(have) | set(want)):
-        if name not in have:
-            out.append(f"missing {name} {want[name]}")
-        elif name not in want:
-            out.append(f"extra {name} {have[name]}")
-        elif have[name] != want[name]:
-            out.append(f"retyped {name}: {have[name]} instead of {want[name]}")
-    return out
+    have, want = ({(f.name, f.dataType.simpleString()) for f in schema.fields} for schema in (actual, expected))
+    surplus, lacking = dict(have - want), dict(want - have)
+
+    def describe(name: str) -> str:
+        if name in surplus and name in lacking:
+            return f"retyped {name}: {surplus[name]} instead of {lacking[name]}"
+        return f"missing {name} {lacking[name]}" if name in lacking else f"extra {name} {surplus[name]}"
+    return [describe(name) for name in sorted(surplus | lacking)]
 
 
 def require_schema(df: DataFrame, expected: StructType) -> DataFrame:

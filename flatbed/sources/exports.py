@@ -31,19 +31,29 @@ EXPORT_RENAMES = {"account_created_at4": "account_created_at"}
 def folder_lines(spark: SparkSession, path: str) -> DataFrame:
     """The CSV files below ``path`` as a line table: ``(file_id, line_no, line)``, with the file's name as its id.
 
-    Large files are read in splits by several tasks. Lines are numbered within their split, and each split moves on
-    by the lines before it. The lines are stored once, so the numbers stay what they are.
+    Large files are read in splits by several tasks. The lines are stored once, so their numbers stay what they are.
     """
-    raw = spark.read.text(path).select(F.col("_metadata.file_name").alias("file_id"), F.col("_metadata.file_block_start").alias("start"),
-                                       F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
     stage = scratch_path(spark, "lines")
-    raw.write.parquet(stage)
-    kept = spark.read.parquet(stage)
+    placed(spark.read.text(path).select(F.col("_metadata.file_name").alias("file_id"), F.col("_metadata.file_block_start").alias("start"),
+                                        F.col("value").alias("line"))).write.parquet(stage)
+    return number_lines(spark.read.parquet(stage))
+
+
+def placed(lines: DataFrame) -> DataFrame:
+    """Lines as just read from their files, with their ``place``, which rises by one within each split of a file."""
+    return lines.withColumn("place", F.monotonically_increasing_id())
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of each file from 0: ``(file_id, start, place, line)`` becomes ``(file_id, line_no, line)``.
+
+    ``start`` is where the line's split begins in its file. Each split moves on by the lines of the splits before it.
+    """
     earlier = Window.partitionBy("file_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = kept.groupBy("file_id", "start").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).select(
+    splits = lines.groupBy("file_id", "start").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).select(
         "file_id", "start", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
     # One row for each split of a file (about 128 MB).
-    return kept.join(F.broadcast(splits), ["file_id", "start"]).select("file_id", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+    return lines.join(F.broadcast(splits), ["file_id", "start"]).select("file_id", (F.col("place") + F.col("shift")).alias("line_no"), "line")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

@@ -30,14 +30,15 @@ def parquet_overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as that system takes it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
@@ -58,7 +59,7 @@ def replace_atomically(spark: SparkSession, df: DataFrame, path: str) -> DataFra
     staging = _sibling(path, "staging")
     df.write.parquet(staging)
     jvm = spark.sparkContext._jvm
-    fs, target = _fs(spark, path)
+    fs, target = file_system(spark, path)
     staged = jvm.org.apache.hadoop.fs.Path(staging)
     if fs.exists(target):
         retired = jvm.org.apache.hadoop.fs.Path(_sibling(path, "retired"))

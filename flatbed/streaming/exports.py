@@ -9,38 +9,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flatbed.operators.columns import row_id
+from flatbed.operators.skew import skew_join
 from flatbed.plans.ingest import export_records
+from flatbed.session import scratch_path
 from flatbed.sources import exports as X
 
 
-def export_file_stream(spark: SparkSession, landing: str, manifest: DataFrame,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of ``(file_id, line_no, line)`` from CSV files landing in ``landing``.
+def export_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of ``(file_name, start, line)`` from CSV files landing in ``landing``.
 
-    Each file is read whole (one row per file, so a batch never holds half a file), split into
-    numbered lines, and given its id by joining the manifest on the file name. A file missing
-    from the manifest keeps a NULL id, so the batch writers can stop instead of dropping it.
+    A file's lines all come in one batch, but a large file is read in splits by several tasks;
+    ``start`` is where the line's split begins. :func:`batch_lines` numbers them.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(landing).select(F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"),
-                                        "value")
-    named = files.join(manifest.select("file_name", "file_id"), "file_name", "left")
-    lines = named.select("file_name", "file_id", F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n"))
-                         .alias("line_no", "line"))
-    return lines.select("file_name", "file_id", F.col("line_no").cast("bigint").alias("line_no"), "line")
+    return reader.load(landing).select(F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("start"),
+                                       F.regexp_replace("value", r"\r\z", "").alias("line"))
 
 
-def require_listed(batch: DataFrame) -> DataFrame:
-    """Stop the stream (before anything of the batch is written) if a file is not in the manifest.
+def batch_lines(batch: DataFrame, manifest: DataFrame, stage: str) -> DataFrame:
+    """The files of one batch as a line table ``(file_id, line_no, line)``, with their ids from the manifest.
 
-    The batch is not committed, so after the manifest is completed a restart takes it again.
+    A file missing from the manifest stops the stream before anything of the batch is written. The batch is
+    not committed, so after the manifest is completed a restart takes it again. An empty file has no lines.
+    The lines are stored in ``stage`` first, so that every use of them sees the same numbers.
     """
-    unknown = [r.file_name for r in batch.where(F.col("file_id").isNull()).select("file_name").distinct().limit(20).collect()]
+    X.placed(batch).write.mode("overwrite").parquet(stage)
+    stored = batch.sparkSession.read.parquet(stage)
+    files = stored.select("file_name").distinct().join(manifest.select("file_name", "file_id"), "file_name", "left")
+    unknown = [r.file_name for r in files.where(F.col("file_id").isNull()).limit(20).collect()]
     if unknown:
         raise ValueError(f"export files missing from the manifest: {unknown}")
-    return batch.drop("file_name")
+    numbered = X.number_lines(stored.withColumnRenamed("file_name", "file_id")).withColumnRenamed("file_id", "file_name")
+    return skew_join(numbered, files, "file_name").select("file_id", "line_no", "line")
 
 
 def _batch_rows(lines: DataFrame, batch_id: int, stamp: str) -> DataFrame:
@@ -62,11 +64,9 @@ def start_export_ingest(spark: SparkSession, landing: str, manifest: DataFrame,
     stamp = str(int(time.time()))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.persist()  # read once for the manifest check and once for the write
-        _batch_rows(require_listed(kept), batch_id, stamp).write.mode("overwrite").parquet(f"{bronze_path}/batch={batch_id}")
-        kept.unpersist()
+        _batch_rows(batch_lines(batch, manifest, scratch_path(spark, "stream_lines")), batch_id, stamp).write.mode("overwrite").parquet(f"{bronze_path}/batch={batch_id}")
 
-    w = export_file_stream(spark, landing, manifest).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = export_file_stream(spark, landing).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
@@ -74,11 +74,9 @@ def start_quarantine_lines(spark: SparkSession, landing: str, manifest: DataFram
                            quarantine_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Split landing files into loadable lines and malformed lines (with their reason), by batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.persist()
-        lines = require_listed(kept)
+        lines = batch_lines(batch, manifest, scratch_path(spark, "stream_lines"))
         X.malformed_lines(lines).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
         X.loadable_lines(lines).write.mode("overwrite").parquet(f"{loaded_path}/batch={batch_id}")
-        kept.unpersist()
 
-    w = export_file_stream(spark, landing, manifest).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = export_file_stream(spark, landing).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()

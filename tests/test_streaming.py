@@ -34,6 +34,25 @@ def test_ingest_stream_restarts_without_duplicates(spark):
     assert len({r.runtime_id for r in rows}) == 5
 
 
+def test_a_large_file_is_read_in_splits(spark):
+    root = tempfile.mkdtemp(prefix="flatbed-stream-")
+    landing, loaded, bad, ckpt = (os.path.join(root, n) for n in ("landing", "loaded", "bad", "ckpt"))
+    os.makedirs(landing)
+    lines = [HEADER, *(LINE.format(k=k) if k % 7 else f'{k},"open' for k in range(1, 2000))]
+    for name, end in (("a.csv", "\n"), ("b.csv", "\r\n")):
+        with open(os.path.join(landing, name), "w", newline="") as fh:
+            fh.write(end.join(lines) + end)
+    manifest = spark.createDataFrame([("a.csv", 1), ("b.csv", 2)], "file_name string, file_id long")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        SE.start_quarantine_lines(spark, landing, manifest, loaded, bad, ckpt).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = {(r.file_id, r.line_no, r.line) for path in (loaded, bad) for r in spark.read.parquet(path).collect()}
+    assert got == {(f, i, x) for f in (1, 2) for i, x in enumerate(lines) if i}
+    assert spark.read.parquet(bad).count() == 2 * (1999 // 7)
+
+
 def test_unlisted_file_stops_the_stream(spark):
     root = tempfile.mkdtemp(prefix="flatbed-stream-")
     landing = os.path.join(root, "landing")
