@@ -6,6 +6,8 @@ shared checkpoint folder so lineage stays short and a lost executor recomputes o
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,6 +82,28 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
             .select("node", F.coalesce("root", "node").alias("component")))
 
 
+def earliest_arrivals(edges: DataFrame, src: str, dst: str, at: str, start: str, since: dt.datetime) -> DataFrame:
+    """When something that leaves ``start`` at or after ``since`` can first reach each other node: ``(node, reached_at)``.
+
+    It moves along an edge at the edge's time ``at``, and on from there by strictly later edges. Each round
+    follows the edges of the nodes whose time has just improved, so the rounds are as many as the
+    longest quickest path has edges. Edges with a NULL are left out.
+    """
+    spark = edges.sparkSession
+    later = _freeze(edges.select(F.col(src).alias("_from"), F.col(dst).alias("node"), F.col(at).alias("_at"))
+                         .where(F.col("_from").isNotNull() & F.col("node").isNotNull() & (F.col("_at") >= F.lit(since))).distinct())
+    # The first edge may be as early as ``since`` itself.
+    first = since - dt.timedelta(microseconds=1)
+    best = spark.createDataFrame([(start, first)], "node string, reached_at timestamp").withColumn("_better", F.lit(True))
+    while not best.where("_better").isEmpty():
+        reached = best.where("_better").select(F.col("node").alias("_from"), "reached_at")
+        found = skew_join(later, reached, "_from").where("_at > reached_at").groupBy("node").agg(F.min("_at").alias("_found"))
+        better = F.col("_found").isNotNull() & (F.col("reached_at").isNull() | (F.col("_found") < F.col("reached_at")))
+        best = _freeze(best.drop("_better").join(found, "node", "full")
+                           .select("node", F.least("reached_at", "_found").alias("reached_at"), better.alias("_better")))
+    return best.where(F.col("node") != start).select("node", "reached_at")
+
+
 def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float = 0.85,
              tol: float = 1e-10, max_iter: int = 300, partitions: int | None = None,
              hot_share: float = 0.01) -> DataFrame:
