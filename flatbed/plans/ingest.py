@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatbed.operators.columns import normalize_headers, rename_columns, with_row_id
 from flatbed.plans.flatten import spread
@@ -85,3 +86,14 @@ def ingest_csv_files(spark: SparkSession, path: str, run_id: str | None = None,
     columns, or the same in another order, stops the job before any row is read.
     """
     return ingest_raw_export(X.folder_lines(spark, path), run_id=run_id, key=key)
+
+
+def ingest_multiline_export(spark: SparkSession, path: str, bronze_path: str) -> DataFrame:
+    """Export CSV files whose quoted cells may hold line feeds to the bronze Parquet table, read back.
+
+    Each record keeps the number of the physical line it starts on as ``first_line`` (the header is line 0).
+    """
+    records = X.join_record_lines(X.folder_lines(spark, path, line_end="\n"))
+    bronze = export_records(records, keep=["line_no"]).select(F.col("line_no").alias("first_line"), *BRONZE_EXPORT_COLUMNS)
+    parquet_overwrite(bronze, bronze_path)
+    return spark.read.parquet(bronze_path)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flatbed.functions.csvtext import CSV_OPTIONS, cell_count, ends_in_open_quote, normalize_name, split_cells
 from flatbed.functions.temporal import parse_utc_timestamp
+from flatbed.operators.running import with_running
 from flatbed.session import scratch_path
 
 # The export header, normalised (trimmed, lower-cased, spaces to underscores), in file order.
@@ -28,13 +29,13 @@ EXPORT_TYPES = {"client_key": "bigint", "account_created_at4": "timestamp",
 EXPORT_RENAMES = {"account_created_at4": "account_created_at"}
 
 
-def folder_lines(spark: SparkSession, path: str) -> DataFrame:
+def folder_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """The CSV files below ``path`` as a line table: ``(file_id, line_no, line)``, with the file's name as its id.
 
-    Large files are read in splits by several tasks. The lines are stored once, so their numbers stay what they are.
+    Without ``line_end``, a line feed, a carriage return or both end a line. Large files are read in splits by several tasks. The lines are stored once, so their numbers stay what they are.
     """
     stage = scratch_path(spark, "lines")
-    placed(spark.read.text(path).select(F.col("_metadata.file_name").alias("file_id"), F.col("_metadata.file_block_start").alias("start"),
+    placed(spark.read.text(path, lineSep=line_end).select(F.col("_metadata.file_name").alias("file_id"), F.col("_metadata.file_block_start").alias("start"),
                                         F.col("value").alias("line"))).write.parquet(stage)
     return number_lines(spark.read.parquet(stage))
 
@@ -56,6 +57,29 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return lines.join(F.broadcast(splits), ["file_id", "start"]).select("file_id", (F.col("place") + F.col("shift")).alias("line_no"), "line")
 
 
+class EndlessRecord(ValueError):
+    """A record spans more lines than allowed, which a missing closing quote causes."""
+
+
+def join_record_lines(lines: DataFrame, max_lines: int = 100_000) -> DataFrame:
+    """Put records whose quoted cells hold line feeds together again: one row per record, numbered by its first line.
+
+    A line starts a record if an even number of quotes stands before it in its file. Those are running
+    counts, which are computed range by range, so a record may cross splits and a file may be larger than any
+    machine. A record of more than ``max_lines`` lines raises :class:`EndlessRecord` before anything is gathered.
+    """
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
+    counted = with_running(lines.withColumn("_quotes", quotes), "file_id", ["line_no"], sums={"_so_far": "_quotes"})
+    starts = counted.withColumn("_start", F.when((F.col("_so_far") - F.col("_quotes")) % 2 == 0, F.col("line_no"))).drop("_so_far", "_quotes")
+    owned = with_running(starts, "file_id", ["line_no"], greatest={"_first": "_start"}).checkpoint(eager=True)
+    longest = owned.where("_start is null").groupBy("file_id", "_first").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= max_lines).first()
+    if longest:
+        raise EndlessRecord(f"the record on line {longest['_first']} of {longest['file_id']} has more than {max_lines} lines")
+    parts = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+    return (owned.groupBy("file_id", F.col("_first").alias("line_no")).agg(parts.alias("parts"))
+                 .select("file_id", "line_no", F.array_join(F.col("parts.line"), "\n").alias("line")))
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Data lines only (line_no 1 and up)."""
     return lines.where(F.col("line_no") >= 1)

@@ -1,10 +1,12 @@
 """Export lines read as CSV, header checks and quarantine on lines built here."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from flatbed.functions.csvtext import cell_count, ends_in_open_quote, split_cells
-from flatbed.plans.ingest import export_records, ingest_raw_export
+from flatbed.plans.ingest import export_records, ingest_multiline_export, ingest_raw_export
 from flatbed.sources import exports as X
 
 HEADER = '"Client Key"," Names ",Mail,Address,Account Created At,Transactions,Account Created At,Updated At'
@@ -60,3 +62,31 @@ def test_header_check_and_quarantine(spark):
     assert checks == {1: (8, True), 2: (0, False)}
     bad = {(r.file_id, r.line_no): r.reason for r in X.malformed_lines(df).collect()}
     assert bad == {(1, 2): "open_quote", (1, 3): "cell_count"}
+
+
+def test_records_over_several_lines(spark, tmp_path):
+    # A made-up file with line feeds in quoted cells, read in splits far smaller than some records.
+    pick = random.Random(5)
+    cells = [pick.choice(["x", "", 'say ""hi""\n', "a,\nb", "\n\n", "[{'amount':\n'$1'}]", "y\r\nz" * 40]) for _ in range(3000)]
+    records = [f'{i},"{c}",m{i}@x,,,"{c}",,' for i, c in enumerate(cells)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "big.csv").write_bytes(("\n".join([HEADER, *records]) + "\n").encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        rows = ingest_multiline_export(spark, str(tmp_path / "in"), str(tmp_path / "bronze")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    first, want = 1, set()
+    for i, (c, r) in enumerate(zip(cells, records)):
+        text = c.replace('""', '"') or None
+        want.add((first, i, text, f"m{i}@x", text))
+        first += r.count("\n") + 1
+    assert {(r.first_line, r.client_key, r.names, r.mail, r.transactions) for r in rows} == want and len(rows) == 3000
+
+
+def test_a_missing_closing_quote_is_named(spark):
+    rows = [(1, 0, HEADER), (1, 1, "1,ok"), (1, 2, '2,"open')] + [(1, i, "3,x") for i in range(3, 20)]
+    with pytest.raises(X.EndlessRecord, match="line 2 of 1"):
+        X.join_record_lines(lines_df(spark, rows), max_lines=10)
+    assert X.join_record_lines(lines_df(spark, rows)).count() == 3
+    assert X.join_record_lines(lines_df(spark, [])).count() == 0

@@ -1,10 +1,13 @@
 """Graph and sketch operators against brute force on graphs and rows built here."""
 
+import datetime as dt
 import random
 
 import numpy as np
 
 from flatbed.operators import graph, sketches
+from flatbed.plans import network
+from flatbed.plans.flatten import flatten_transactions
 
 
 def _components_brute(edges):
@@ -104,3 +107,32 @@ def test_distinct_per_key_exact_with_hot_key(spark):
         if f is not None and t is not None:
             want.setdefault(f, set()).add(t)
     assert got == {k: len(v) for k, v in want.items()}
+
+
+def _reached(edges, start, since):
+    """Earliest arrivals by following all edges in time order; edges of one instant don't follow each other."""
+    best, edges = {}, sorted((at, a, b) for a, b, at in edges if None not in (a, b, at) and at >= since)
+    for at in sorted({e[0] for e in edges}):
+        now = {b for t, a, b in edges if t == at and (a == start or best.get(a, at) < at)}
+        best.update({b: at for b in now if b not in best and b != start})
+    return best
+
+
+def test_funds_are_traced_in_time_order(spark):
+    pick, day = random.Random(3), dt.datetime(2024, 1, 1)
+    # Made-up transfers: a hub, equal times, repeats, nulls and payments to oneself.
+    names = [None, "hub", "hub", *"abcdefghijklmnopqrstuvwxyz"]
+    edges = [(pick.choice(names), pick.choice(names), pick.choice([None, *(day + dt.timedelta(hours=h) for h in range(60))])) for _ in range(250)]
+    df = spark.createDataFrame(edges + edges[:20], "client_from string, client_to string, transaction_date timestamp")
+    for start, hours in (("a", 0), ("b", 20), ("hub", 30), ("nobody", 0)):
+        since = day + dt.timedelta(hours=hours)
+        got = network.trace_funds(df, start, since).collect()
+        assert {r.party: r.reached_at for r in got} == _reached(edges, start, since) and len(got) == len({r.party for r in got})
+
+
+def test_funds_of_the_bronze_history(spark, mid_dir):
+    tx = flatten_transactions(spark.read.parquet(f"{mid_dir}/client_bronze.parquet")).collect()
+    since = dt.datetime(2024, 12, 20)
+    got = network.run_trace_funds(spark, mid_dir, since=since).collect()
+    want = _reached({(r.client_from, r.client_to, r.transaction_date) for r in tx}, "C9999999999", since)
+    assert {r.party: r.reached_at for r in got} == want and len(want) > 10
