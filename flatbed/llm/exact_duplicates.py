@@ -24,6 +24,8 @@ from flatbed.sources.parquet import read_table
 
 #: Texts in one bucket of a snapshot's filter, on average.
 BUCKET_SIZE = 50_000
+#: Bits that tell which texts may have to be compared: 8 MB.
+SLOTS = 1 << 26
 
 
 def _keys(digests: pa.ChunkedArray) -> np.ndarray:
@@ -83,13 +85,29 @@ class DigestClash(ArithmeticError):
     """Different texts with one digest."""
 
 
+def _maybe_in(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """``texts`` (digest and others) without most of those whose digest ``found`` lacks, and without moving any.
+
+    The digests found mark a bitmap of ``SLOTS`` bits. It is broadcast, as it has the same size for any input.
+    """
+    slot = F.pmod(F.xxhash64("digest"), F.lit(SLOTS)) + 1
+    marks = found.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_bits"))
+    at = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("_bits", (F.shiftright(at, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.pmod(F.floor(byte / F.pow(F.lit(2), F.pmod(at, F.lit(8)))), F.lit(2)) == 1
+    near = texts.withColumn("_part", F.bitmap_bucket_number(slot)).join(F.broadcast(marks), "_part")
+    return near.where(marked).select(*texts.columns)
+
+
 def compare_bytes(texts: DataFrame, found: DataFrame) -> None:
     """Raise :class:`DigestClash` unless all texts in each of the exact buckets ``found`` (digest) have the same bytes.
 
     Only the least and the greatest text of a bucket are kept, already within each task.
     """
     bare, digest = _digest(F.col("text"))
-    own = skew_join(texts.select(digest.alias("digest"), bare.alias("bare")), found.select("digest").distinct(), "digest", "left_semi")
+    buckets = found.select("digest").distinct()
+    own = skew_join(_maybe_in(texts.select(digest.alias("digest"), bare.alias("bare")), buckets), buckets, "digest", "left_semi")
     unequal = own.groupBy("digest").agg(F.min("bare").alias("least"), F.max("bare").alias("greatest")).where("least != greatest")
     if not unequal.isEmpty():
         raise DigestClash("different texts share a SHA-256 digest")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flatbed.llm import exact_duplicates as exact_duplicates_module
 from flatbed.llm import fuse
-from flatbed.llm.exact_duplicates import DigestClash, compare_bytes, drop_exact_duplicates, exact_duplicates
+from flatbed.llm.exact_duplicates import _maybe_in, DigestClash, compare_bytes, drop_exact_duplicates, exact_duplicates
 from flatbed.llm.near_duplicates import drop_near_duplicates, near_duplicates
 
 SCHEMA = "doc_id long, text string, row long, shape string"
@@ -102,3 +102,11 @@ def test_filter_finds_all_keys_and_few_others(size):
     built = fuse.build(keys)
     assert fuse.contains(built, keys).all()
     assert fuse.contains(built, pick.integers(1 << 62, 1 << 63, 20_000, dtype=np.uint64)).mean() < 0.01
+
+
+def test_the_bitmap_loses_no_digest(spark):
+    digests = spark.range(20000).select(F.unhex(F.sha2(F.col("id").cast("string"), 256)).alias("digest"), "id")
+    found = digests.where("id % 7 = 0").select("digest")
+    left = {r.id for r in _maybe_in(digests, found).select("id").collect()}
+    assert {i for i in range(20000) if i % 7 == 0} <= left and len(left) < 2900
+    assert _maybe_in(digests, found.limit(0)).isEmpty()
