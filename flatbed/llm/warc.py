@@ -9,23 +9,26 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import logging
 import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatbed.llm.storage import stored
 from flatbed.operators.skew import skew_join
 from flatbed.session import scratch_path
 from flatbed.sources.parquet import read_table
 
 #: Payloads from this many bytes on are stored once; further records refer to the first.
 REVISIT_BYTES = 1000
-#: Records in one archive file, at most, so that a file fits in one task's memory.
-FILE_RECORDS = 5_000
+#: Bytes of records that are handed on together, or one record if it is longer, and how many of these a file holds.
+#: So files fit in one task's memory, however long the pages are on average.
+BUNDLE_BYTES, FILE_BUNDLES = 4_000_000, 64
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Bytes of an archive that are unpacked at a time; what follows a member is read again for the next.
 READ_BYTES = 8_192
@@ -58,6 +61,9 @@ def make_record(page_id: object, url: str | None, payload: bytes, refers_to: obj
     return packer.compress(head.encode() + block + b"\r\n\r\n") + packer.flush()
 
 
+LOG = logging.getLogger(__name__)
+
+
 @dataclass
 class Part:
     """A stretch of an archive: a valid record (``fields`` and ``block``) or a gap with its ``problem``."""
@@ -148,13 +154,26 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
     marked = skew_join(rows, repeated, "digest", "left")
     revisit = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
 
-    @F.pandas_udf("binary")
-    def record(page_id: pd.Series, url: pd.Series, payload: pd.Series, first: pd.Series, revisit: pd.Series) -> pd.Series:
-        return pd.Series([make_record(*row[:4], date, row[4]) for row in zip(page_id, url, payload, first, revisit)])
-    ids = [F.col(c).cast("string") for c in ("page_id", "first")]
-    (marked.select(record(ids[0], "url", "payload", ids[1], revisit).cast("string").alias("value"))
+    (marked.select(F.col("page_id").cast("string"), "url", "payload", F.col("first").cast("string"), revisit.alias("revisit"))
+           .mapInArrow(_bundles(date), "value binary").select(F.col("value").cast("string"))
            .write.option("lineSep", EMPTY_MEMBER.decode("latin-1")).option("encoding", "ISO-8859-1")
-           .option("maxRecordsPerFile", FILE_RECORDS).text(path))
+           .option("maxRecordsPerFile", FILE_BUNDLES).text(path))
+
+
+def _bundles(date: str):
+    """For ``mapInArrow``: the records of all rows, several in one value until it has ``BUNDLE_BYTES``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bundle = bytearray()
+        for batch in batches:
+            for row in zip(*batch.columns):
+                page_id, url, payload, first, revisit = (value.as_py() for value in row)
+                bundle += make_record(page_id, url, payload, first, date, revisit)
+                if len(bundle) >= BUNDLE_BYTES:
+                    yield pa.RecordBatch.from_pydict({"value": [bytes(bundle)]})
+                    bundle = bytearray()
+        if bundle:
+            yield pa.RecordBatch.from_pydict({"value": [bytes(bundle)]})
+    return run
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -163,14 +182,27 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     ``(file, start, end, problem, record_type, page_id, refers_to, url, payload_bytes, payload_digest, payload)``;
     for a gap only the first four are set. A revisit's length and digest are those of the payload it refers to.
     """
-    schema = ("start long, end long, problem string, record_type string, page_id string, refers_to string, url string, "
-              "payload_bytes long, payload_digest string, payload binary")
-
-    @F.pandas_udf(f"array<struct<{schema.replace(' ', ':').replace(',:', ',')}>>")
-    def parse(contents: pd.Series) -> pd.Series:
-        return pd.Series([[_row(part) for part in salvage(bytes(data))] for data in contents])
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    return files.select(F.col("path").alias("file"), F.explode(parse("content")).alias("part")).select("file", "part.*")
+    return files.select("path", "content").mapInArrow(_parse, (
+        "file string, start long, end long, problem string, record_type string, page_id string, refers_to string, url string, "
+        "payload_bytes long, payload_digest string, payload binary"))
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For ``mapInArrow``: the parts of every file, handed on whenever their payloads have ``BUNDLE_BYTES``."""
+    text, number = pa.string(), pa.int64()
+    schema = pa.schema({"file": text, "start": number, "end": number, "problem": text, "record_type": text, "page_id": text, "refers_to": text,
+                        "url": text, "payload_bytes": number, "payload_digest": text, "payload": pa.binary()})
+    for batch in batches:
+        for file, content in zip(*batch.columns):
+            rows, size = [], 0
+            for part in salvage(content.as_py()):
+                rows.append(_row(part) | {"file": file.as_py()})
+                size += len(part.block)
+                if size >= BUNDLE_BYTES or len(rows) >= 10_000:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, size = [], 0
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def _row(part: Part) -> dict:
@@ -188,11 +220,19 @@ def _row(part: Part) -> dict:
                   "payload_digest": base64.b32decode(digest).hex() if kind == "revisit" else hashlib.sha1(payload).hexdigest()}
 
 
+def valid_records(parts: DataFrame) -> DataFrame:
+    """The records among ``parts`` of archives; how many gaps there are, and how long, goes to the log."""
+    gaps, size = parts.where("problem is not null").agg(F.count("*"), F.sum(F.col("end") - F.col("start"))).first()
+    if gaps:
+        LOG.warning("No valid record in %d gaps with %d bytes", gaps, size)
+    return parts.where("problem is null")
+
+
 def run_warc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pages written to WARC archives and read back."""
     pages = read_table(spark, tables_dir, "pages", ["page_id", "url", "html"])
     path = scratch_path(spark, "archives")
     write_archives(pages, path)
     kind = pages.schema["page_id"].dataType
-    return read_archives(spark, path).where("problem is null").select(
+    return valid_records(stored(read_archives(spark, path).drop("payload"), "parts")).select(
         F.col("page_id").cast(kind), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind))

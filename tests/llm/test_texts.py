@@ -177,3 +177,22 @@ def test_salvage_recovers_what_follows_damage(plain):
     gaps = [(p.start, p.end) for p in parts if p.problem]
     assert gaps == [(starts[1], starts[2]), (starts[3], starts[5] - 60)]
     assert parts[0].start == 0 and all(a.end == b.start for a, b in zip(parts, parts[1:])) and parts[-1].end == len(data)
+
+
+def test_long_pages_are_written_and_read_in_pieces(spark, tmp_path, caplog):
+    pages = [(i, "u", np.random.default_rng(i).bytes(1_500_000).hex()) for i in range(8)]
+    whole, damaged = tmp_path / "whole", tmp_path / "damaged"
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(whole))
+    files = sorted(whole.glob("part-*"))
+    assert b"".join(f.read_bytes() for f in files).count(warc.EMPTY_MEMBER) < len(pages)
+    damaged.mkdir()
+    for file in files:
+        data = bytearray(file.read_bytes())
+        data[1000] ^= 0xFF  # deliberately corrupted: one byte in the first record of each file
+        (damaged / file.name).write_bytes(data)
+    parts = warc.read_archives(spark, str(damaged)).drop("payload").cache()
+    assert "No valid record in" not in caplog.text
+    found = warc.valid_records(parts).collect()
+    assert len(found) == len(pages) - len(files) and f"in {len(files)} gaps" in caplog.text
+    want = {str(i): hashlib.sha1(text.encode()).hexdigest() for i, _, text in pages}
+    assert all(want[r.page_id] == r.payload_digest and r.payload_bytes == 3_000_000 for r in found)
