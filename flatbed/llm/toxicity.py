@@ -39,15 +39,8 @@ class Toxicity:
 
     def score(self) -> Callable[[Column], Column]:
         """A column function: a text's probability of being toxic, from 0 to 1; null counts as empty."""
-        lexicon, intercept, slope = self.lexicon, self.intercept, self.slope
-
-        @F.pandas_udf("double")
-        def toxic(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            matcher = Matcher(lexicon)
-            for batch in texts:
-                x = np.array([density(matcher, text) for text in batch])
-                yield pd.Series(1 / (1 + np.exp(-(intercept + slope * x))))
-        return toxic
+        densities = _densities(self.lexicon)
+        return lambda text: 1 / (1 + F.exp(-(self.intercept + self.slope * densities(text))))
 
 
 def density(matcher: Matcher, text: str | None) -> float:
@@ -56,6 +49,16 @@ def density(matcher: Matcher, text: str | None) -> float:
     return float(np.log1p(matcher.total(folded) / np.sqrt(30 + len(folded) / 6)))
 
 
+def _densities(lexicon: dict[str, float]) -> Callable[[Column], Column]:
+    """:func:`density` as a column function."""
+    @F.pandas_udf("double")
+    def found(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        matcher = Matcher(lexicon)
+        for batch in texts:
+            yield pd.Series([density(matcher, text) for text in batch], dtype=float)
+    return found
+
+
 def _count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = {0: Counter(), 1: Counter()}
@@ -101,9 +104,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, exceptions:
                    .where((F.col("bad") >= max(3, common * bad)) | (F.col("good") >= max(3, common * good))))
     lexicon = choose(((r["pattern"], r["bad"], r["good"]) for r in counts.toLocalIterator()), bad, good, min_weight=2.0)
     lexicon |= {fold(phrase): 0.0 for phrase in exceptions}
-    matcher = Matcher(lexicon)
-    seen = [(density(matcher, r["text"]), r["toxic"]) for r in texts.toLocalIterator()]
-    x, y = (np.array(v, float) for v in zip(*seen))
+    # Two numbers for each text of the sample; the texts stay in the tasks.
+    x, y = np.array(texts.select(_densities(lexicon)("text"), F.col("toxic").cast("double")).collect(), float).T
     # Each class counts as often as it is in the labels, not in the sample.
     weight = np.where(y == 1, total[1] / bad, total.get(0, 0) / max(good, 1))
     return Toxicity(lexicon, *_fit_line(x, y, weight))
