@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatbed.operators.skew import hot_keys, skew_join
@@ -20,6 +20,21 @@ def _freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _freeze_dealt(df: DataFrame) -> DataFrame:
+    """Freeze ``df`` as its plan deals it out by a key, so that later joins on that key leave its rows where they are.
+
+    A plan that adaptive execution may still change doesn't tell how its rows are dealt out, so the
+    checkpoint would forget it. This one step has nothing to adapt and is planned without.
+    """
+    conf = df.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return _freeze(df)
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     """Both orientations of canonical edges ``(a, b)``, as ``(u, v)``."""
     return edges.select(F.inline(F.array(F.struct(F.col("a").alias("u"), F.col("b").alias("v")),
@@ -104,6 +119,24 @@ def earliest_arrivals(edges: DataFrame, src: str, dst: str, at: str, start: str,
     return best.where(F.col("node") != start).select("node", "reached_at")
 
 
+def _hashed(name: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), F.col(name))
+
+
+def _distinct_hash_seed(names: DataFrame, n: int) -> int:
+    """A seed under which the ``n`` different nodes of ``names`` have ``n`` different hashes."""
+    seed = 0
+    while names.select(_hashed("node", seed)).distinct().count() < n:
+        seed += 1
+    return seed
+
+
+def _target_lists(links: DataFrame, longest: int = 10_000) -> DataFrame:
+    """Edges ``(s, d, w)`` as ``(s, targets)``: a source's edges in one row, or in several of about ``longest`` edges each."""
+    piece = F.pmod("d", F.ceil(F.count(F.lit(1)).over(Window.partitionBy("s")) / longest))
+    return links.withColumn("_piece", piece).groupBy("s", "_piece").agg(F.collect_list(F.struct("d", "w")).alias("targets")).drop("_piece")
+
+
 def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float = 0.85,
              tol: float = 1e-10, max_iter: int = 300, partitions: int | None = None,
              hot_share: float = 0.01) -> DataFrame:
@@ -111,48 +144,48 @@ def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float =
 
     Each node passes ``damping`` of its rank to its targets in proportion to edge weight;
     nodes without out-edges spread theirs evenly; every node also gets ``(1 - damping) / N``.
-    Iterates until the L1 change is below ``tol``. Edges are hash-partitioned by source once and
-    checkpointed, except those of sources holding ``hot_share`` or more of the edges, which stay
-    spread and meet their ranks by broadcast; each round shuffles only contributions.
+    Iterates until the L1 change is below ``tol``. Rounds work on numbers in place of node names.
+    Edges are hash-partitioned by source once and checkpointed, except those of sources holding
+    ``hot_share`` or more of the edges, which stay spread and meet their ranks by broadcast; each
+    round shuffles only contributions, and looks ranks up by hash, so the edges are never sorted.
     """
     spark = edges.sparkSession
-    n_parts = partitions or spark.sparkContext.defaultParallelism
-    w = _freeze(edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()).groupBy(
+    n_parts = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    named = _freeze(edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()).groupBy(
         F.col(src).alias("s"), F.col(dst).alias("d")).agg(F.sum(weight).cast("double").alias("w")))
-    out_w = w.groupBy("s").agg(F.sum("w").alias("out"))
-    probs = w.join(out_w, "s").select("s", "d", (F.col("w") / F.col("out")).alias("p"))
+    names = _freeze(named.select(F.explode(F.array("s", "d")).alias("node")).distinct())
+    n = names.count()
+    if n == 0:
+        return names.withColumn("rank", F.lit(None).cast("double"))
+    seed = _distinct_hash_seed(names, n)
+    w = named.select(_hashed("s", seed).alias("s"), _hashed("d", seed).alias("d"), "w")
     # Sources holding a large share of the edges stay spread out and meet their ranks by
     # broadcast (at most 1/share sources); the rest are hash-partitioned by source once, so
     # each round joins them with the ranks without moving the edges again.
-    hot = hot_keys(probs, "s", hot_share)
+    hot = hot_keys(w, "s", hot_share)
     is_hot = F.col("s").isin(hot) if hot else F.lit(False)
-    links = _freeze(probs.where(~is_hot).repartition(n_parts, "s"))
-    hot_links = _freeze(probs.where(is_hot)) if hot else None
-    nodes = w.select(F.col("s").alias("node")).unionByName(w.select(F.col("d").alias("node"))).distinct()
-    n = nodes.count()
-    if n == 0:
-        return nodes.withColumn("rank", F.lit(None).cast("double"))
-    ranks = _freeze(nodes.join(out_w.select(F.col("s").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-                         .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
-                                 F.lit(1.0 / n).alias("rank"))
-                         .repartition(n_parts, "node"))
-    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
+    links = _freeze_dealt(_target_lists(w.where(~is_hot).repartition(n_parts, "s")))
+    hot_links = _freeze(w.where(is_hot)) if hot else None
+    out_w = w.groupBy(F.col("s").alias("id")).agg(F.sum("w").alias("out"))
+    ranks = _freeze(names.select(_hashed("node", seed).alias("id")).join(out_w, "id", "left")
+                         .select("id", "out", F.lit(1.0 / n).alias("rank")))
+    dangling = ranks.where(F.col("out").isNull()).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iter):
-        source_ranks = ranks.select(F.col("node").alias("s"), "rank")
-        flows = links.join(source_ranks, "s")
+        shares = ranks.where(F.col("out").isNotNull()).select(F.col("id").alias("s"), (F.col("rank") / F.col("out")).alias("share"))
+        flows = links.join(shares.hint("shuffle_hash"), "s").select("share", F.inline("targets"))
         if hot_links is not None:
-            flows = flows.unionByName(hot_links.join(F.broadcast(source_ranks.where(is_hot)), "s"))
-        contrib = flows.groupBy(F.col("d").alias("node")).agg(F.sum(F.col("p") * F.col("rank")).alias("c"))
+            flows = flows.unionByName(hot_links.join(F.broadcast(shares.where(is_hot)), "s").drop("s"))
+        contrib = flows.groupBy(F.col("d").alias("id")).agg(F.sum(F.col("w") * F.col("share")).alias("c"))
         base = (1.0 - damping) / n + damping * dangling / n
-        nxt = (ranks.join(contrib, "node", "left")
-                    .select("node", "has_out", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
+        nxt = (ranks.join(contrib.hint("shuffle_hash"), "id", "left")
+                    .select("id", "out", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
                             F.col("rank").alias("_old")))
         # Every round reads the previous one twice, so the plan would double each round
         # without a cut: each round is checkpointed to reliable storage.
         nxt = _freeze(nxt)
         stats = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
-                        F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dangling")).first()
+                        F.sum(F.when(F.col("out").isNull(), F.col("rank")).otherwise(0.0)).alias("dangling")).first()
         ranks, dangling = nxt.drop("_old"), stats["dangling"] or 0.0
         if stats["delta"] < tol:
-            return ranks.select("node", "rank")
+            return names.withColumn("id", _hashed("node", seed)).join(ranks, "id").select("node", "rank")
     raise RuntimeError(f"ranks did not converge to {tol} in {max_iter} rounds")

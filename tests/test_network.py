@@ -136,3 +136,15 @@ def test_funds_of_the_bronze_history(spark, mid_dir):
     got = network.run_trace_funds(spark, mid_dir, since=since).collect()
     want = _reached({(r.client_from, r.client_to, r.transaction_date) for r in tx}, "C9999999999", since)
     assert {r.party: r.reached_at for r in got} == want and len(want) > 10
+
+
+def test_rank_keeps_edges_where_they_are(spark):
+    # Made-up edges of 40 sources, one of them with many targets.
+    rows = [(i % 40, i, 1.0) for i in range(400)] + [(7, i, 2.0) for i in range(1000, 1300)]
+    edges = spark.createDataFrame(rows, "s long, d long, w double")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    links = graph._freeze_dealt(graph._target_lists(edges.repartition(16, "s"), longest=50))
+    assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
+    assert sorted((r.s, t.d, t.w) for r in links.collect() for t in r.targets) == sorted(rows)
+    assert max(len(r.targets) for r in links.collect()) < 100
+    assert "Exchange" not in links.groupBy("s").count()._jdf.queryExecution().executedPlan().toString()
