@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from flatbed.streaming import bronze as SB
 from flatbed.streaming import exports as SE
@@ -78,3 +79,22 @@ def test_watermark_drops_days_already_closed(spark):
         SB.start_daily_volume(stream, sink, ckpt, lateness="2 days").awaitTermination()
     days = sorted(r.day.day for r in spark.read.parquet(sink).collect()) if os.path.exists(sink) else []
     assert 3 not in days and {1, 2} <= set(days)
+
+
+def _one_file_stream(spark):
+    root = tempfile.mkdtemp(prefix="flatbed-stream-")
+    source = os.path.join(root, "source")
+    # Made-up bronze rows of one transaction each, in one file.
+    cell = "[{'amount': '$1', 'transaction_date': '2024-01-01 10:00:00', 'tt': {'t': 'pay', 'from': 'A', 'to': 'B'}}]"
+    rows = spark.range(400).selectExpr("cast(id as string) as runtime_id").withColumn("transactions", F.lit(cell))
+    rows.coalesce(1).write.parquet(source)
+    return root, SB.bronze_stream(spark, source, rows.schema, max_files_per_trigger=1)
+
+
+def test_one_file_is_flattened_by_several_tasks(spark):
+    root, stream = _one_file_stream(spark)
+    sink = os.path.join(root, "sink")
+    SB.start_flatten_transactions(stream, sink, os.path.join(root, "ckpt")).awaitTermination()
+    found = spark.read.parquet(sink)
+    assert sorted(int(r.runtime_id) for r in found.collect()) == list(range(400))
+    assert found.select(F.input_file_name()).distinct().count() > 1
