@@ -98,3 +98,8 @@ def test_one_file_is_flattened_by_several_tasks(spark):
     found = spark.read.parquet(sink)
     assert sorted(int(r.runtime_id) for r in found.collect()) == list(range(400))
     assert found.select(F.input_file_name()).distinct().count() > 1
+
+
+def test_one_file_is_counted_by_several_tasks(spark):
+    plan = SB.daily_volume_stream(_one_file_stream(spark)[1])._jdf.queryExecution().logical().toString()
+    assert "Repartition" in plan
