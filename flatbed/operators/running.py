@@ -33,8 +33,10 @@ def with_running(df: DataFrame, key: str, order: Sequence[str], sums: Mapping[st
     # Frozen, so that a lost executor can't draw other range bounds halfway.
     ranged = df.repartitionByRange(n, key, *order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
 
+    # A task for each range: dealt by a hash, several ranges would meet in one task while others stay idle.
     within = Window.partitionBy(key, "_range").orderBy(*order)
-    local = ranged.select(F.struct(key, "_range").alias("_at"), "*", *[f(col).over(within).alias(name) for name, col, f in runs])
+    dealt = ranged.repartitionById(n, "_range")
+    local = dealt.select(F.struct(key, "_range").alias("_at"), "*", *[f(col).over(within).alias(name) for name, col, f in runs])
     earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (ranged.groupBy(key, "_range").agg(*[f(col).alias(name) for name, col, f in runs])
                      .select(F.struct(key, "_range").alias("_at"), F.count(F.lit(1)).over(earlier).alias("_ranges"),
