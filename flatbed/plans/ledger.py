@@ -28,7 +28,7 @@ def party_ledger(transactions: DataFrame) -> DataFrame:
     entries = (transactions.select(F.inline(F.array(entry("client_from", "client_to", -value), entry("client_to", "client_from", value))))
                .where(F.col("party").isNotNull() & F.col("other_party").isNotNull() & F.col("transaction_date").isNotNull()
                       & F.col("entry_amount").isNotNull()))
-    return with_running(entries, "party", ["transaction_date"], sums={"balance": "entry_amount"})
+    return with_running(entries, "party", ["transaction_date"], sums={"balance": "entry_amount"}, many_keys=True)
 
 
 def transaction_address_as_of(transactions: DataFrame, versions: DataFrame) -> DataFrame:
