transaction_address_as_of: most clients' time lines are shuffled once instead of twice

Symptom: Looking up the address known at each transaction shuffled almost five times the size of the table it reads.
Evidence: Every transaction and version was moved into a range and then moved again to carry the newest version along, and finding the ranges read the distinct transactions once more. Over 0.05 GB of input: 262 MB of shuffle written and 322 MB read.
Fix: The time line is stored, then gathered by client in one shuffle. Only clients with over a quarter of an average partition's rows are still spread over ranges.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1144 -> 1158 s, shuffle 2.67 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 24 -> 35 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 5161 -> 4600 s, shuffle 11.69 -> 7.77 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 2.46 GB, longest task 94 -> 107 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1179 -> 1204 s, shuffle 2.66 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -45,7 +45,7 @@ def transaction_address_as_of(transactions: DataFrame, versions: DataFrame) -> D
     dated = transactions.where(F.col("transaction_date").isNotNull())
     line = dated.select("client_key", F.col("transaction_date").alias("at"), payload.alias("transaction")).unionByName(
         versions.select("client_key", F.col("updated_at").alias("at"), version.alias("version")), allowMissingColumns=True)
-    known = with_running(line, "client_key", ["at"], greatest={"valid": "version"}).where(F.col("transaction").isNotNull())
+    known = with_running(line, "client_key", ["at"], greatest={"valid": "version"}, many_keys=True).where(F.col("transaction").isNotNull())
     return known.select("client_key", "transaction.*", F.col("valid.updated_at").alias("version_updated_at"),
                         *[f"valid.{n}" for n in address])
 
