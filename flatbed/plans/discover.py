@@ -30,21 +30,26 @@ def _marked(cell: Column) -> Column:
 def _members(value: Column) -> Column:
     """What a record or list holds: its values with their keys, or its elements without."""
     fields = F.map_entries(F.from_json(value, L.RECORD_TYPE, L.JSON_OPTIONS))
-    elements = F.transform(F.from_json(value, "array<string>", L.JSON_OPTIONS),
-                           lambda v: F.struct(F.lit(None).cast("string").alias("key"), v.alias("value")))
+    elements = F.arrays_zip(F.array().cast("array<string>"), F.from_json(value, "array<string>", L.JSON_OPTIONS))
     return F.when(value.startswith("{"), fields.cast(_MEMBERS)).otherwise(elements.cast(_MEMBERS))
 
 
 def _opened(values: DataFrame) -> DataFrame:
-    """``values`` with every record and list that is still closed followed by its members."""
-    key = lambda m: F.when(m["key"].startswith(_TEXT), F.substr(m["key"], F.lit(2))).otherwise(m["key"])
-    path = lambda m: F.when(m["key"].isNull(), F.col("path")).otherwise(F.concat_ws("/", "path", key(m)))
-    nested = lambda v: F.coalesce(v.startswith("{") | v.startswith("["), F.lit(False))
-    row = lambda path, value, named, closed: F.struct(path.alias("path"), value.alias("value"), named.alias("named"), closed.alias("closed"))
-    own = lambda: F.array(row(F.col("path"), F.col("value"), F.col("named"), F.lit(False)))
-    members = F.transform(_members(F.col("value")), lambda m: row(path(m), m["value"], m["key"].isNotNull(), nested(m["value"])))
-    return values.select("column_name", F.explode(F.when(F.col("closed"), F.concat(own(), members)).otherwise(own())).alias("v")).select(
-        "column_name", "v.*")
+    """``values`` with every record and list that is still closed followed by its members.
+
+    A NULL among the members stands for the value itself. Paths and kinds are worked out after the generator, in
+    generated code, which lambda functions would not have. Of a text that was opened only the bracket is kept.
+    """
+    itself = F.lit(None).cast("struct<key:string,value:string>")
+    members = F.when(F.col("closed"), F.array_append(_members(F.col("value")), itself)).otherwise(F.array(itself))
+    rows = values.select("*", F.explode(members).alias("m"))
+    key, value, same = F.col("m.key"), F.col("m.value"), F.col("m").isNull()
+    written = F.when(key.startswith(_TEXT), F.substr(key, F.lit(2))).otherwise(key)
+    return rows.select(
+        "column_name", F.when(key.isNull(), F.col("path")).otherwise(F.concat_ws("/", "path", written)).alias("path"),
+        F.when(~same, value).when(F.col("closed"), F.left("value", F.lit(1))).otherwise(F.col("value")).alias("value"),
+        F.when(same, F.col("named")).otherwise(key.isNotNull()).alias("named"),
+        F.coalesce(value.startswith("{") | value.startswith("["), F.lit(False)).alias("closed"))
 
 
 def nested_schema(cells: DataFrame, depth: int = 4) -> DataFrame:
